@@ -1,0 +1,26 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (offices, staff, types, statuses) stay far below this.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large. A larger table is returned unmarked and
+    Spark falls back to a shuffle join (with AQE skew handling).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def match_marker(df: DataFrame, name: str = "_matched") -> DataFrame:
+    """Add a constant TRUE column that tells matched from unmatched rows after an outer join."""
+    return df.withColumn(name, F.lit(True))
