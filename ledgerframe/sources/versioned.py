@@ -10,7 +10,9 @@ makes retried streaming batches idempotent.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -36,6 +38,20 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.path(version))
 
+    def publish(self, version: int) -> None:
+        """Record ``version`` as the current one, after its files are complete."""
+        self.spark.range(1).select(F.lit(int(version)).alias("version")).write.mode("overwrite").parquet(
+            f"{self.root}/_head"
+        )
+
+    def head(self) -> int | None:
+        """The last published version, or None when nothing was published yet."""
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/_head").collect()
+        except AnalysisException:
+            return None
+        return int(rows[0]["version"]) if rows else None
+
 
 class BatchLog:
     """An append-only log whose rows are grouped by the batch that wrote them.
@@ -52,7 +68,13 @@ class BatchLog:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={int(batch_id)}")
 
     def read(self, schema=None) -> DataFrame:
+        """All logged rows; empty (with ``schema``) when no batch was written yet."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.root)
+        try:
+            return reader.parquet(self.root)
+        except AnalysisException:
+            if schema is None:
+                raise
+            return self.spark.createDataFrame([], schema)
