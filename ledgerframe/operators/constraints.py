@@ -35,7 +35,7 @@ def foreign_key_violations(
     for i, k in enumerate(child_keys):
         keyed = keyed.withColumn(f"_fk{i}", k)
         not_null = not_null & F.col(f"_fk{i}").isNotNull()
-    parents = parent.select(*[k.alias(f"_fk{i}") for i, k in enumerate(parent_keys)]).distinct()
+    parents = parent.select(*[k.alias(f"_fk{i}") for i, k in enumerate(parent_keys)])
     on = [f"_fk{i}" for i in range(len(child_keys))]
     return keyed.filter(not_null).join(parents, on, "left_anti").drop(*on)
 

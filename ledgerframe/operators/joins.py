@@ -21,6 +21,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def bounded_broadcasts(*dfs: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """``bounded_broadcast`` for several tables with a single counting job.
+
+    Each table contributes at most ``max_rows + 1`` rows to one small
+    aggregate, so checking all lookups of a query costs one job instead of
+    one per table.
+    """
+    if not dfs:
+        return []
+    probes = [df.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, df in enumerate(dfs)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionAll(p)
+    counts = {r["_i"]: r["count"] for r in union.groupBy("_i").count().collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def match_marker(df: DataFrame, name: str = "_matched") -> DataFrame:
     """Add a constant TRUE column that tells matched from unmatched rows after an outer join."""
     return df.withColumn(name, F.lit(True))

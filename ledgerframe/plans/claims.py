@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.text import name_key
 from ledgerframe.operators.dedupe import distinct_by_key
-from ledgerframe.operators.joins import bounded_broadcast
+from ledgerframe.operators.joins import bounded_broadcast, bounded_broadcasts
 from ledgerframe.operators.pivot import RESERVE_BUCKETS, parent_rollup, pivot_sum
 
 
@@ -20,21 +20,29 @@ def distinct_changes(reserve: DataFrame, *cols: str) -> DataFrame:
     return distinct_by_key(reserve.select(*keep), "reserve_id")
 
 
+def bucket_lookup(reserve_type: DataFrame, buckets=RESERVE_BUCKETS) -> DataFrame:
+    """(reserve_type_id, bucket) for the types that roll up to a bucket."""
+    return reserve_type.select(
+        "reserve_type_id", parent_rollup("reserve_type_id", "parent_id", buckets).alias("bucket")
+    ).filter(F.col("bucket").isNotNull())
+
+
 def bucketed_changes(
-    reserve: DataFrame, reserve_type: DataFrame, *cols: str, buckets=RESERVE_BUCKETS
+    reserve: DataFrame,
+    reserve_type: DataFrame,
+    *cols: str,
+    buckets=RESERVE_BUCKETS,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct reserve changes with their ``bucket``.
 
     The bucket is the type's parent when that is a bucket, else the type
     itself when it is one. Changes of any other, unknown or NULL type are
-    left out. The type lookup is broadcast (after a size check) so the big
-    table is filtered before it is shuffled for deduplication.
+    left out. The type lookup is broadcast (after a size check, unless a
+    checked ``lookup`` is passed) so the big table is filtered before it is
+    shuffled for deduplication.
     """
-    types = bounded_broadcast(
-        reserve_type.select(
-            "reserve_type_id", parent_rollup("reserve_type_id", "parent_id", buckets).alias("bucket")
-        ).filter(F.col("bucket").isNotNull())
-    )
+    types = lookup if lookup is not None else bounded_broadcast(bucket_lookup(reserve_type, buckets))
     keep = ["reserve_id", "reserve_type_id", *[c for c in cols if c not in ("reserve_id", "reserve_type_id")]]
     bucketed = reserve.select(*keep).join(types, "reserve_type_id", "inner")
     return distinct_by_key(bucketed.select("reserve_id", "bucket", *keep[2:]), "reserve_id")
@@ -67,8 +75,10 @@ def staff_lookup(staff: DataFrame, *cols: str) -> DataFrame:
 
 def examiner_offices(claim: DataFrame, staff: DataFrame, office: DataFrame) -> DataFrame:
     """(claim_id, office_id, office_desc) through the claim's examiner; failing links drop."""
-    users = staff_lookup(staff, "office_id")
-    offices = bounded_broadcast(office.select("office_id", "office_desc"))
+    users, offices = bounded_broadcasts(
+        staff.select(name_key("user_name").alias("_user_key"), "office_id"),
+        office.select("office_id", "office_desc"),
+    )
     return (
         claim.select("claim_id", name_key("examiner_code").alias("_user_key"))
         .join(users, "_user_key", "inner")

@@ -35,11 +35,12 @@ from ledgerframe.operators.constraints import (
 from ledgerframe.operators.dedupe import distinct_by_key
 from ledgerframe.operators.extremes import first_last_pairs, rows_at_extreme
 from ledgerframe.operators.hierarchy import ancestor_closure
-from ledgerframe.operators.joins import bounded_broadcast
+from ledgerframe.operators.joins import bounded_broadcast, bounded_broadcasts
 from ledgerframe.operators.mutations import add_column, insert_select, update_from_join
 from ledgerframe.operators.pivot import RESERVE_BUCKETS, null_as_zero_sum, pivot_sum
 from ledgerframe.operators.ranking import top_k
 from ledgerframe.plans.claims import (
+    bucket_lookup,
     bucketed_changes,
     claimant_bucket_sums,
     claimant_totals,
@@ -84,9 +85,9 @@ REPORT_KEYS = [
 ]
 
 
-def examiner_chains(staff: DataFrame, office: DataFrame, offices=REVIEW_OFFICES) -> DataFrame:
-    """Examiner, supervisor and manager of every complete three-level chain, with the
-    examiner's office, for the offices listed. Keyed by ``_user_key`` of the examiner."""
+def examiner_chain_lookups(staff: DataFrame, office: DataFrame, offices=REVIEW_OFFICES) -> list[DataFrame]:
+    """Lookups resolving an examiner key to the examiner, its supervisor, its manager and its
+    office (only the offices listed), each a projection of a lookup table."""
     ex = staff.select(
         name_key("user_name").alias("_user_key"),
         F.col("user_name").alias("examiner_code"),
@@ -110,12 +111,7 @@ def examiner_chains(staff: DataFrame, office: DataFrame, offices=REVIEW_OFFICES)
         F.col("last_first_name").alias("manager_name"),
     )
     offs = office.filter(name_key("office_desc").isin(*offices)).select("office_id", "office_desc", "state")
-    return (
-        ex.join(sup, "_sup_key", "inner")
-        .join(mgr, "_mgr_key", "inner")
-        .join(offs, "office_id", "inner")
-        .drop("_sup_key", "_mgr_key", "office_id")
-    )
+    return [ex, sup, mgr, offs]
 
 
 def reserve_bucket_report(
@@ -148,12 +144,15 @@ def reserve_bucket_report(
     above zero (empty buckets read as 0 in the rules, and stay NULL in the
     output).
     """
+    buckets, statuses, types, ex, sup, mgr, offs = bounded_broadcasts(
+        bucket_lookup(reserve_type),
+        claim_status.select("claim_status_id", "claim_status_desc"),
+        claimant_type.select("claimant_type_id", "claimant_type_desc"),
+        *examiner_chain_lookups(staff, office),
+    )
     sums = claimant_bucket_sums(
-        bucketed_changes(reserve, reserve_type, "claimant_id", "reserve_amount")
+        bucketed_changes(reserve, reserve_type, "claimant_id", "reserve_amount", lookup=buckets)
     )
-    statuses = bounded_broadcast(claim_status.select("claim_status_id", "claim_status_desc"))
-    types = bounded_broadcast(claimant_type.select("claimant_type_id", "claimant_type_desc"))
-    chains = bounded_broadcast(examiner_chains(staff, office))
 
     reviewed = claimant.filter(
         (F.col("claim_status_id") == 1)
@@ -164,9 +163,14 @@ def reserve_bucket_report(
         )
     ).select("claimant_id", "claim_id", "patient_id", "claimant_type_id", "claim_status_id", "reopened_date")
 
-    claims = claim.select(
-        "claim_id", "claim_number", name_key("examiner_code").alias("_user_key")
-    ).join(chains, "_user_key", "inner").drop("_user_key")
+    claims = (
+        claim.select("claim_id", "claim_number", name_key("examiner_code").alias("_user_key"))
+        .join(ex, "_user_key", "inner")
+        .join(sup, "_sup_key", "inner")
+        .join(mgr, "_mgr_key", "inner")
+        .join(offs, "office_id", "inner")
+        .drop("_user_key", "_sup_key", "_mgr_key", "office_id")
+    )
 
     names = patient.select(
         "patient_id",
@@ -901,9 +905,9 @@ def claim_integrity_report(
     (claimant, type, user) before the reference checks, so the three reserve
     checks share one pass over the largest table.
     """
-    users = staff_lookup(staff.select("user_name").distinct(), F.lit(True).alias("_known_user"))
-    types = bounded_broadcast(
-        reserve_type.select("reserve_type_id", F.lit(True).alias("_known_type")).distinct()
+    users, types = bounded_broadcasts(
+        staff.select(name_key("user_name").alias("_user_key"), F.lit(True).alias("_known_user")).distinct(),
+        reserve_type.select("reserve_type_id", F.lit(True).alias("_known_type")).distinct(),
     )
     changes = (
         distinct_changes(reserve, "claimant_id", "reserve_type_id", "entered_by")
