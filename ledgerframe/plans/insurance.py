@@ -491,9 +491,10 @@ def reserve_with_total(
     The total is one value only when at most one claimant has changes;
     otherwise the job fails, as a scalar subquery returning two rows would.
     """
-    changes = _claim_changes(reserve, claimant, claim, claim_number).cache()
+    # The claim's changes are few; checkpointing them lets the ambiguity check and the
+    # result share one scan of the reserve table.
+    changes = _claim_changes(reserve, claimant, claim, claim_number).checkpoint()
     if changes.select("claimant_id").distinct().limit(2).count() > 1:
-        changes.unpersist()
         raise ValueError(
             f"claim {claim_number}: more than one claimant has reserve changes; the total is ambiguous"
         )
@@ -726,12 +727,10 @@ def total_incurred_job(spark: SparkSession, base: str, view: str = "total_incurr
     """
     t = TableSet(spark, base)
     rows = total_incurred(t.reserve, t.claimant, t.claim)
-    table = VersionedTable(spark, run_folder(spark, "total_incurred"))
-    staged = table.commit(rows, 0)
+    staged = VersionedTable(spark, run_folder(spark, "total_incurred")).commit(rows, 1)
     ensure_none(primary_key_violations(staged, ["claimant_id"]), "total_incurred primary key claimant_id")
-    filled = table.commit(staged, 1)
-    filled.createOrReplaceTempView(view)
-    return filled.orderBy("claimant_id")
+    staged.createOrReplaceTempView(view)
+    return staged.orderBy("claimant_id")
 
 
 # ---------------------------------------------------------------------------
