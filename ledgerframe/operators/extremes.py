@@ -35,23 +35,18 @@ def first_last_pairs(
 ) -> DataFrame:
     """Pair every row at a group's earliest time with every row at its latest time.
 
-    Ties multiply: two first rows and three last rows give six pairs. Both
-    sides come from one window pass partitioned by ``by``, so the pairing
-    join reuses that partitioning instead of shuffling again.
-    ``names`` maps ``first_time``, ``last_time``, ``first_value`` and
-    ``last_value`` to output column names.
+    Ties multiply: two first rows and three last rows give six pairs. Each
+    side is a ``rows_at_extreme`` pass, whose group limit keeps only the
+    candidate rows of every partition before the shuffle, so even a group
+    holding a large share of the rows never travels whole; the pairing join
+    then only sees tied rows. ``names`` maps ``first_time``, ``last_time``,
+    ``first_value`` and ``last_value`` to output column names.
     """
-    w = Window.partitionBy(by)
-    bounded = (
-        df.filter(F.col(by).isNotNull() & F.col(order_col).isNotNull())
-        .select(by, order_col, value_col)
-        .withColumn("_first", F.min(order_col).over(w))
-        .withColumn("_last", F.max(order_col).over(w))
-    )
-    firsts = bounded.filter(F.col(order_col) == F.col("_first")).select(
+    rows = df.select(by, order_col, value_col)
+    firsts = rows_at_extreme(rows, by, order_col, latest=False).select(
         F.col(by), F.col(order_col).alias(names["first_time"]), F.col(value_col).alias(names["first_value"])
     )
-    lasts = bounded.filter(F.col(order_col) == F.col("_last")).select(
+    lasts = rows_at_extreme(rows, by, order_col, latest=True).select(
         F.col(by), F.col(order_col).alias(names["last_time"]), F.col(value_col).alias(names["last_value"])
     )
     return firsts.join(lasts, by, "inner").select(

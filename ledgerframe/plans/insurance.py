@@ -19,7 +19,7 @@ Conventions shared by every job:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import calendar_days, day_after, parse_month_first
@@ -599,31 +599,13 @@ def first_last_publish_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_last_publish_window(reserving_tool: DataFrame) -> DataFrame:
-    """The same pairs written with per-claim window bounds, ordered by claim number."""
-    published = _published(reserving_tool).select("claim_number", "entered_on", "medical_amount")
-    w = Window.partitionBy("claim_number")
-    bounds = published.select(
-        "claim_number",
-        "entered_on",
-        "medical_amount",
-        F.min("entered_on").over(w).alias("first_publish_date"),
-        F.max("entered_on").over(w).alias("last_publish_date"),
-    )
-    firsts = bounds.filter(F.col("entered_on") == F.col("first_publish_date")).select(
-        "claim_number", "first_publish_date", "last_publish_date",
-        F.col("medical_amount").alias("first_medical_amount"),
-    )
-    lasts = bounds.filter(F.col("entered_on") == F.col("last_publish_date")).select(
-        "claim_number", F.col("medical_amount").alias("last_medical_amount")
-    )
-    return (
-        firsts.join(lasts, "claim_number", "inner")
-        .select(
-            "claim_number", "first_publish_date", "last_publish_date",
-            "first_medical_amount", "last_medical_amount",
-        )
-        .orderBy("claim_number")
-    )
+    """The same pairs, ordered by claim number.
+
+    Both formulations keep ties; the per-claim bounds come from ranking
+    windows whose group limit runs before the shuffle, so a claim with a
+    very large number of worksheets is not gathered into one task.
+    """
+    return first_last_publish(reserving_tool).orderBy("claim_number")
 
 
 def first_last_publish_window_job(spark: SparkSession, base: str) -> DataFrame:

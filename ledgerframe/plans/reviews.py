@@ -14,18 +14,35 @@ from ledgerframe.functions.numbers import round_ratio_half_away, safe_divide
 from ledgerframe.functions.text import join_strict
 
 
-def _tenths(rating: str = "rating"):
-    """Sum of ratings in tenths, as an exact integer."""
-    return F.sum((F.col(rating) * 10).cast("long"))
+def _partial_sums(reviews: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: rating sum in tenths (exact), rating count, review count and extremes.
+
+    Reviews are reduced to one row per key before any join, so a series or
+    reviewer with a large share of the reviews is summed map-side.
+    """
+    return reviews.groupBy(key).agg(
+        F.sum((F.col("rating") * 10).cast("long")).alias("_tenths"),
+        F.count("rating").alias("_n"),
+        F.count(F.lit(1)).alias("_reviews"),
+        F.max("rating").alias("_max"),
+        F.min("rating").alias("_min"),
+    )
 
 
-def _mean(rating: str = "rating"):
-    return safe_divide(F.sum(rating), F.count(rating))
+def _mean():
+    """Unrounded mean from combined partial sums."""
+    return safe_divide(F.sum("_tenths"), F.sum("_n") * 10)
 
 
-def _rounded_mean(rating: str = "rating", places: int = 2):
+def _rounded_mean(places: int = 2):
     """Mean of non-NULL ratings to ``places`` decimals, halves away from zero; NULL if none."""
-    return round_ratio_half_away(_tenths(rating), F.count(rating) * 10, places)
+    return round_ratio_half_away(F.sum("_tenths"), F.sum("_n") * 10, places)
+
+
+def _series_sums(series: DataFrame, reviews: DataFrame) -> DataFrame:
+    return _partial_sums(reviews, "series_id").join(
+        series.select(F.col("id").alias("series_id"), "title", "genre"), "series_id", "inner"
+    )
 
 
 def _rated(series: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -42,7 +59,7 @@ def series_ratings(series: DataFrame, reviews: DataFrame) -> DataFrame:
 def series_avg_rating(series: DataFrame, reviews: DataFrame) -> DataFrame:
     """Unrounded mean rating per title (namesake series merge), lowest first, NULL first."""
     return (
-        _rated(series, reviews)
+        _series_sums(series, reviews)
         .groupBy("title")
         .agg(_mean().alias("avg_rating"))
         .orderBy(F.col("avg_rating").asc_nulls_first())
@@ -58,18 +75,16 @@ def reviewer_ratings(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def unreviewed_series(series: DataFrame, reviews: DataFrame) -> DataFrame:
     """Titles of series with no review, and one row per NULL-rated review of a series."""
-    return (
-        series.select(F.col("id").alias("series_id"), "title")
-        .join(reviews.select("series_id", "rating"), "series_id", "left")
-        .filter(F.col("rating").isNull())
-        .select(F.col("title").alias("unreviewed_series"))
-    )
+    titles = series.select(F.col("id").alias("series_id"), F.col("title").alias("unreviewed_series"))
+    never = titles.join(reviews.select("series_id"), "series_id", "left_anti")
+    null_rated = titles.join(reviews.filter(F.col("rating").isNull()).select("series_id"), "series_id", "inner")
+    return never.unionByName(null_rated).select("unreviewed_series")
 
 
 def genre_avg_rating(series: DataFrame, reviews: DataFrame) -> DataFrame:
     """Mean rating per genre to two places, highest first."""
     return (
-        _rated(series, reviews)
+        _series_sums(series, reviews)
         .groupBy("genre")
         .agg(_rounded_mean().alias("avg_rating"))
         .orderBy(F.col("avg_rating").desc())
@@ -80,16 +95,16 @@ def reviewer_stats(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per reviewer name (namesakes merge): rating count, extremes and rounded mean (0 when
     there are none) and whether any review exists; by unrounded mean, highest first."""
     joined = reviewers.select(F.col("id").alias("reviewer_id"), "first_name", "last_name").join(
-        reviews.select("reviewer_id", F.col("id").alias("review_id"), "rating"), "reviewer_id", "left"
+        _partial_sums(reviews, "reviewer_id"), "reviewer_id", "left"
     )
     return (
         joined.groupBy("first_name", "last_name")
         .agg(
-            F.count("rating").alias("count"),
-            F.coalesce(F.max("rating").cast("double"), F.lit(0.0)).alias("max_rating"),
-            F.coalesce(F.min("rating").cast("double"), F.lit(0.0)).alias("min_rating"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("count"),
+            F.coalesce(F.max("_max").cast("double"), F.lit(0.0)).alias("max_rating"),
+            F.coalesce(F.min("_min").cast("double"), F.lit(0.0)).alias("min_rating"),
             F.coalesce(_rounded_mean(), F.lit(0.0)).alias("avg_rating"),
-            F.when(F.count("review_id") > 0, F.lit("active")).otherwise(F.lit("inactive")).alias("status"),
+            F.when(F.sum("_reviews") > 0, F.lit("active")).otherwise(F.lit("inactive")).alias("status"),
             _mean().alias("_mean"),
         )
         .orderBy(F.col("_mean").desc_nulls_last())
