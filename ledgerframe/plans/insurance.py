@@ -516,10 +516,12 @@ def reserve_with_total_job(spark: SparkSession, base: str) -> DataFrame:
 
 def current_examiner(claim_log: DataFrame) -> DataFrame:
     """Latest examiner entry per claim; entries tied at the latest time all appear."""
-    entries = _examiner_entries(claim_log).select("claim_log_id", "pk", "new_value", "entry_date")
+    # Copies of an entry collapse in the map-side partial aggregate of the deduplication, so
+    # even a heavily repeated entry never reaches the window as one large tied group.
+    entries = distinct_by_key(
+        _examiner_entries(claim_log).select("claim_log_id", "pk", "new_value", "entry_date"), "claim_log_id"
+    )
     latest = rows_at_extreme(entries, "pk", "entry_date", latest=True)
-    # Copies share pk, so this deduplication reuses the window's partitioning.
-    latest = latest.dropDuplicates(["pk", "claim_log_id"])
     return latest.select(
         F.col("pk").alias("claim_id"),
         F.col("new_value").alias("current_examiner"),
@@ -932,14 +934,24 @@ def claim_integrity_report(
         .agg(F.sum("_n").alias("rows"))
     )
 
+    def dangling(child: DataFrame, key: str, parent: DataFrame, parent_key: str, check: str) -> DataFrame:
+        """Rows per non-NULL ``key`` value of ``child`` with no parent: counted per value first,
+        so a heavily repeated dangling value is summed map-side before the anti join."""
+        counted = (
+            child.filter(F.col(key).isNotNull())
+            .groupBy(F.col(key).alias("_k"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+        return counted.join(parent.select(F.col(parent_key).alias("_k")), "_k", "left_anti").select(
+            F.lit(check).alias("check"), F.col("_k").cast("string").alias("value"), "rows"
+        )
+
     checks = [
         primary_key_violations(claimant, ["claimant_id"]).select(
             F.lit("claimant_pk").alias("check"), F.col("claimant_id").cast("string").alias("value"), "rows"
         ),
-        _violations(foreign_key_violations(claimant, ["claim_id"], claim, ["claim_id"]), "claimant_claim", "claim_id"),
-        _violations(
-            foreign_key_violations(claimant, ["patient_id"], patient, ["patient_id"]), "claimant_patient", "patient_id"
-        ),
+        dangling(claimant, "claim_id", claim, "claim_id", "claimant_claim"),
+        dangling(claimant, "patient_id", patient, "patient_id", "claimant_patient"),
         reserve_checks,
         _violations(
             claim.filter(F.col("examiner_code").isNotNull())
@@ -948,18 +960,11 @@ def claim_integrity_report(
             "claim_examiner",
             "examiner_code",
         ),
-        _violations(
-            foreign_key_violations(
-                distinct_by_key(claim_log.select("claim_log_id", "pk"), "claim_log_id"), ["pk"], claim, ["claim_id"]
-            ),
+        dangling(
+            distinct_by_key(claim_log.select("claim_log_id", "pk"), "claim_log_id"), "pk", claim, "claim_id",
             "log_claim",
-            "pk",
-        ),
-        _violations(
-            foreign_key_violations(reserving_tool, ["claim_number"], claim, ["claim_number"]),
-            "tool_claim",
-            "claim_number",
         ),
+        dangling(reserving_tool, "claim_number", claim, "claim_number", "tool_claim"),
         _violations(
             claim.select("claim_number")
             .unionAll(reserving_tool.select("claim_number"))

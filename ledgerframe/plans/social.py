@@ -42,7 +42,8 @@ def signups_by_weekday(users: DataFrame) -> DataFrame:
 
 def users_without_photos(users: DataFrame, photos: DataFrame) -> DataFrame:
     """Users whose id is no photo's owner."""
-    owners = photos.select(F.col("user_id").alias("id")).filter(F.col("id").isNotNull())
+    # Distinct owners first: a user with a very large share of the photos collapses map-side.
+    owners = photos.select(F.col("user_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     return users.join(owners, "id", "left_anti").select("id", "username")
 
 
