@@ -62,6 +62,7 @@ def review(spark):
         {"reserve_type_id": 10, "is_active": 1, "code": "FAT", "description": "fatality"},
         {"reserve_type_id": 11, "is_active": 1, "code": "FATBN", "description": "burial", "parent_id": 10},
     ])
+    # Patient and staff names are made up for the test.
     patient = table(spark, "patient", [
         {"patient_id": 100, "last_name": "Doe", "first_name": " John ", "middle_name": "Q"},
     ])
