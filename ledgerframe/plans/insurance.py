@@ -243,6 +243,30 @@ def claimant_bucket_totals_job(spark: SparkSession, base: str) -> DataFrame:
     return claimant_bucket_totals(t.reserve, t.reserve_type)
 
 
+def claim_bucket_totals(
+    reserve: DataFrame, reserve_type: DataFrame, claimant: DataFrame, claim: DataFrame
+) -> DataFrame:
+    """Reserve balance per claim in five buckets: every claimant of the claim combined.
+
+    One row per claim with a bucketed change; changes of claimants missing
+    from ``claimant`` or ``claim`` are left out. Per-claimant sums are
+    formed first, so the join only sees one row per claimant.
+    """
+    sums = claimant_bucket_totals(reserve, reserve_type)
+    return (
+        sums.join(claimant.select("claimant_id", "claim_id"), "claimant_id", "inner")
+        .groupBy("claim_id")
+        .agg(*[F.sum(c).alias(c) for c in BUCKET_COLS])
+        .join(claim.select("claim_id", "claim_number"), "claim_id", "inner")
+        .select("claim_id", "claim_number", *BUCKET_COLS)
+    )
+
+
+def claim_bucket_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    t = TableSet(spark, base)
+    return claim_bucket_totals(t.reserve, t.reserve_type, t.claimant, t.claim)
+
+
 def office_bucket_totals(
     reserve: DataFrame,
     reserve_type: DataFrame,

@@ -118,6 +118,10 @@ def test_bucket_totals_and_office_totals(review):
     by_office = {r.office_id: r for r in offices.collect()}
     assert by_office[2].bucket_1 == 600.0 and by_office[2].office_desc == "SAN DIEGO "
     assert by_office[3].bucket_1 == 1601.0
+    claims = {r.claim_number: r for r in ins.claim_bucket_totals(
+        review["reserve"], review["reserve_type"], review["claimant"], review["claim"]).collect()}
+    assert claims["C5"].bucket_1 == 20.0 and claims["C6"].bucket_1 == 30.0
+    assert claims["C1"].bucket_2 == 400.0 and set(claims) == {"C1", "C2", "C3", "C4", "C5", "C6", "C7"}
 
 
 def test_reserve_proportion_zero_total_and_per_claimant_totals(spark):
