@@ -21,12 +21,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def bounded_broadcasts(*dfs: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
-    """``bounded_broadcast`` for several tables with a single counting job.
+def fits_broadcast(*dfs: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[bool]:
+    """Whether each table has at most ``max_rows`` rows, checked with a single counting job.
 
     Each table contributes at most ``max_rows + 1`` rows to one small
     aggregate, so checking all lookups of a query costs one job instead of
-    one per table.
+    one per table. A projection, filter or ``distinct`` of a table that fits
+    fits as well.
     """
     if not dfs:
         return []
@@ -35,7 +36,12 @@ def bounded_broadcasts(*dfs: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     for p in probes[1:]:
         union = union.unionAll(p)
     counts = {r["_i"]: r["count"] for r in union.groupBy("_i").count().collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+
+
+def bounded_broadcasts(*dfs: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """``bounded_broadcast`` for several tables with a single counting job."""
+    return [F.broadcast(df) if ok else df for df, ok in zip(dfs, fits_broadcast(*dfs, max_rows=max_rows))]
 
 
 def match_marker(df: DataFrame, name: str = "_matched") -> DataFrame:

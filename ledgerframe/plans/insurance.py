@@ -35,7 +35,7 @@ from ledgerframe.operators.constraints import (
 from ledgerframe.operators.dedupe import distinct_by_key
 from ledgerframe.operators.extremes import first_last_pairs, rows_at_extreme
 from ledgerframe.operators.hierarchy import ancestor_closure
-from ledgerframe.operators.joins import bounded_broadcast, bounded_broadcasts
+from ledgerframe.operators.joins import bounded_broadcast, bounded_broadcasts, fits_broadcast
 from ledgerframe.operators.mutations import add_column, insert_select, update_from_join
 from ledgerframe.operators.pivot import RESERVE_BUCKETS, null_as_zero_sum, pivot_sum
 from ledgerframe.operators.ranking import top_k
@@ -912,9 +912,11 @@ def claim_integrity_report(
     (claimant, type, user) before the reference checks, so the three reserve
     checks share one pass over the largest table.
     """
-    users, types = bounded_broadcasts(
-        staff.select(name_key("user_name").alias("_user_key"), F.lit(True).alias("_known_user")).distinct(),
-        reserve_type.select("reserve_type_id", F.lit(True).alias("_known_type")).distinct(),
+    users = staff.select(name_key("user_name").alias("_user_key"), F.lit(True).alias("_known_user"))
+    types = reserve_type.select("reserve_type_id", F.lit(True).alias("_known_type"))
+    small = fits_broadcast(users, types)
+    users, types = (
+        F.broadcast(df.distinct()) if ok else df.distinct() for df, ok in zip((users, types), small)
     )
     changes = (
         distinct_changes(reserve, "claimant_id", "reserve_type_id", "entered_by")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerframe.functions.text import name_key
 from ledgerframe.operators.extremes import rows_at_extreme
-from ledgerframe.operators.joins import bounded_broadcasts
+from ledgerframe.operators.joins import fits_broadcast
 from ledgerframe.session import run_folder
 from ledgerframe.sources.tables import SCHEMAS, TableSet
 from ledgerframe.sources.versioned import BatchLog, VersionedTable
@@ -164,10 +164,10 @@ def quarantine_outcome(
     trailing spaces).
     """
     claimants = claimant.select("claimant_id", F.lit(True).alias("_claimant_ok")).distinct()
-    types, users = bounded_broadcasts(
-        reserve_type.select("reserve_type_id", F.lit(True).alias("_type_ok")).distinct(),
-        staff.select(name_key("user_name").alias("_user_key"), F.lit(True).alias("_user_ok")).distinct(),
-    )
+    types = reserve_type.select("reserve_type_id", F.lit(True).alias("_type_ok"))
+    users = staff.select(name_key("user_name").alias("_user_key"), F.lit(True).alias("_user_ok"))
+    small = fits_broadcast(types, users)
+    types, users = (F.broadcast(df.distinct()) if ok else df.distinct() for df, ok in zip((types, users), small))
     checked = (
         reserve.join(claimants, "claimant_id", "left")
         .join(types, "reserve_type_id", "left")
