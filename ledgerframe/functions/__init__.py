@@ -7,6 +7,7 @@ whole-stage code generation and predicate pushdown where Spark allows it.
 from ledgerframe.functions.dates import (
     calendar_days,
     day_after,
+    month_first_date,
     parse_month_first,
     weekday_name,
 )
@@ -21,6 +22,7 @@ from ledgerframe.functions.text import (
 __all__ = [
     "calendar_days",
     "day_after",
+    "month_first_date",
     "parse_month_first",
     "weekday_name",
     "round_ratio_half_away",

@@ -17,6 +17,12 @@ def parse_month_first(text: str) -> dt.date:
     return dt.datetime.strptime(text.strip(), "%m/%d/%Y").date()
 
 
+def month_first_date(c) -> Column:
+    """Parse month-first text (``'1/1/2019'``, ``'12/31/2020'``) in a column to a date; text
+    that does not parse gives NULL."""
+    return F.try_to_date(_col(c), "M/d/yyyy")
+
+
 def day_after(day: dt.date) -> Column:
     """The midnight that ends ``day``, as a ``timestamp_ntz`` literal.
 

@@ -52,3 +52,17 @@ def first_last_pairs(
     return firsts.join(lasts, by, "inner").select(
         by, names["first_time"], names["last_time"], names["first_value"], names["last_value"]
     )
+
+
+def with_group_bounds(df: DataFrame, by: str | list[str], col: str, names: tuple[str, str]) -> DataFrame:
+    """Put the group's minimum and maximum of ``col`` on every row (``names`` = (min, max)).
+
+    Same result as ``min(col) OVER (PARTITION BY by)`` and ``max(...)``, but
+    the bounds come from a grouped aggregate (partial aggregation before the
+    shuffle) joined back on the key, so a group holding a large share of the
+    rows is split by adaptive skew-join handling instead of being sorted
+    whole inside one window task. Rows with a NULL key get NULL bounds.
+    """
+    keys = [by] if isinstance(by, str) else list(by)
+    bounds = df.groupBy(*keys).agg(F.min(col).alias(names[0]), F.max(col).alias(names[1]))
+    return df.join(bounds, keys, "left")

@@ -7,6 +7,7 @@ from ledgerframe.functions import (
     day_after,
     first_token,
     join_strict,
+    month_first_date,
     name_key,
     parse_month_first,
     round_ratio_half_away,
@@ -70,3 +71,9 @@ def test_round_ratio_half_away_is_exact(spark):
 def test_safe_divide(spark):
     df = spark.createDataFrame([(1.0, 4.0), (1.0, 0.0), (None, 2.0)], "a double, b double")
     assert [r[0] for r in df.select(safe_divide("a", "b")).collect()] == [0.25, None, None]
+
+
+def test_month_first_date_column(spark):
+    df = spark.createDataFrame([("1/1/2019",), ("12/31/2020",), ("2019-01-01",), (None,)], "s string")
+    got = [r[0] for r in df.select(month_first_date("s")).collect()]
+    assert got == [dt.date(2019, 1, 1), dt.date(2020, 12, 31), None, None]

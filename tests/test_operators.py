@@ -12,7 +12,7 @@ from ledgerframe.operators.constraints import (
     split_by_lengths,
 )
 from ledgerframe.operators.dedupe import distinct_by_key
-from ledgerframe.operators.extremes import first_last_pairs, rows_at_extreme
+from ledgerframe.operators.extremes import first_last_pairs, rows_at_extreme, with_group_bounds
 from ledgerframe.operators.guards import GuardRejected, delete_audit, guard, tag_rows
 from ledgerframe.operators.hierarchy import ancestor_closure
 from ledgerframe.operators.joins import bounded_broadcast, bounded_broadcasts
@@ -224,3 +224,16 @@ def test_bounded_broadcast_marks_only_small_sides(spark):
     checked = bounded_broadcasts(small, big, max_rows=10)
     assert "broadcast" in plan_text(checked[0]).lower()
     assert "broadcast" not in plan_text(checked[1]).lower()
+
+
+def test_with_group_bounds_equals_window(spark):
+    from pyspark.sql import Window
+
+    df = spark.createDataFrame(
+        [("a", 3), ("a", 1), ("a", None), ("b", 7), (None, 5), (None, 6)], "k string, v int"
+    )
+    got = rows(with_group_bounds(df, "k", "v", ("lo", "hi")), "k", "v", "lo", "hi")
+    w = Window.partitionBy("k")
+    windowed = df.select("k", "v", F.min("v").over(w).alias("lo"), F.max("v").over(w).alias("hi"))
+    expected = [r if r[0] is not None else (None, r[1], None, None) for r in rows(windowed)]
+    assert got == sorted(expected, key=lambda r: tuple((v is None, v if v is not None else 0) for v in r))
