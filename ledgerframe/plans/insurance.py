@@ -713,8 +713,11 @@ def patient_reserve_totals(
 
 def patient_reserve_totals_job(spark: SparkSession, base: str) -> DataFrame:
     t = TableSet(spark, base)
-    kept, _ = patient_reserve_totals(t.claim, t.claimant, t.reserve, t.patient)
-    return VersionedTable(spark, run_folder(spark, "patient_totals")).commit(kept, 1)
+    kept, aside = patient_reserve_totals(t.claim, t.claimant, t.reserve, t.patient)
+    folder = run_folder(spark, "patient_totals")
+    staged = VersionedTable(spark, folder).commit(kept, 1)
+    aside.write.mode("overwrite").parquet(f"{folder}/set_aside")
+    return staged
 
 
 def total_incurred(reserve: DataFrame, claimant: DataFrame, claim: DataFrame) -> DataFrame:
@@ -769,11 +772,13 @@ def worst_case_reserve(reserving_tool: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def _create_medical_cases(spark: SparkSession, reserving_tool: DataFrame, folder: str) -> DataFrame:
-    """Create the empty typed table (version 0) and append the worst cases (version 1)."""
+    """Create the empty typed table (version 0) and append the worst cases (version 1);
+    rejected rows are kept in ``<folder>/rejected``."""
     table = VersionedTable(spark, folder)
     empty = spark.createDataFrame([], OUTPUT_SCHEMAS["medical_cases"])
     current = table.commit(empty, 0)
-    accepted, _ = worst_case_reserve(reserving_tool)
+    accepted, rejected = worst_case_reserve(reserving_tool)
+    rejected.write.mode("overwrite").parquet(f"{folder}/rejected")
     return table.commit(current.unionByName(accepted), 1)
 
 
