@@ -37,7 +37,7 @@ from ledgerframe.operators.extremes import first_last_pairs, rows_at_extreme
 from ledgerframe.operators.hierarchy import ancestor_closure
 from ledgerframe.operators.joins import bounded_broadcast, bounded_broadcasts, fits_broadcast
 from ledgerframe.operators.mutations import add_column, insert_select, update_from_join
-from ledgerframe.operators.pivot import RESERVE_BUCKETS, null_as_zero_sum, pivot_sum
+from ledgerframe.operators.pivot import RESERVE_BUCKETS, null_as_zero_sum
 from ledgerframe.operators.ranking import top_k
 from ledgerframe.plans.claims import (
     bucket_lookup,

@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.guards import guard
-from ledgerframe.operators.guards import delete_audit
+from ledgerframe.operators.guards import delete_audit, guard
 from ledgerframe.plans import insurance
 from ledgerframe.sources.tables import TableSet
 from tables import rows
