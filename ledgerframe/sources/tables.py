@@ -115,11 +115,15 @@ class TableSet:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        # One reader per table: the folder is listed once however often a job uses the table.
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.base, name)
+        return self._frames[name]
 
     def raw(self, name: str) -> DataFrame:
         """Read a table whose schema is not declared here, as stored."""
