@@ -2,4 +2,3 @@
 SELECT reserving_tool_id, claim_number, medical_amount * 2 AS worst_case_medical_reserve,
        CASE WHEN medical_amount * 2 = 0 THEN 0 ELSE medical_amount * 2 / 2 END AS best_case_medical_reserve
 FROM reserving_tool
-WHERE coalesce(length(claim_number) <= 30, true)

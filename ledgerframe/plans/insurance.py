@@ -749,6 +749,17 @@ def total_incurred_job(spark: SparkSession, base: str, view: str = "total_incurr
 # ---------------------------------------------------------------------------
 
 
+def medical_case_rows(reserving_tool: DataFrame) -> DataFrame:
+    """``worst_case_medical_reserve = medical_amount * 2`` for every worksheet, typed as the
+    medical cases table (NULL stays NULL)."""
+    return insert_select(
+        OUTPUT_SCHEMAS["medical_cases"],
+        reserving_tool.select(
+            "reserving_tool_id", "claim_number", (F.col("medical_amount") * 2).alias("worst")
+        ),
+    )
+
+
 def worst_case_reserve(reserving_tool: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows for the medical cases table: (accepted, rejected).
 
@@ -756,12 +767,7 @@ def worst_case_reserve(reserving_tool: DataFrame) -> tuple[DataFrame, DataFrame]
     Rows whose id is not a worksheet (foreign key) or whose claim number is
     longer than 30 characters are rejected.
     """
-    rows = insert_select(
-        OUTPUT_SCHEMAS["medical_cases"],
-        reserving_tool.select(
-            "reserving_tool_id", "claim_number", (F.col("medical_amount") * 2).alias("worst")
-        ),
-    )
+    rows = medical_case_rows(reserving_tool)
     dangling = foreign_key_violations(rows, ["reserving_tool_id"], reserving_tool, ["reserving_tool_id"])
     too_long = rows.filter(length_violation(TEXT_LENGTHS["medical_cases"]))
     ids = reserving_tool.select("reserving_tool_id")
@@ -796,8 +802,8 @@ def best_case_projected(medical_cases: DataFrame) -> DataFrame:
 
 
 def best_case_projected_job(spark: SparkSession, base: str) -> DataFrame:
-    accepted, _ = worst_case_reserve(TableSet(spark, base).reserving_tool)
-    return best_case_projected(accepted)
+    """Projection only: every worksheet with both cases, nothing written."""
+    return best_case_projected(medical_case_rows(TableSet(spark, base).reserving_tool))
 
 
 def best_case_backfill(medical_cases: DataFrame, reserving_tool: DataFrame) -> DataFrame:
