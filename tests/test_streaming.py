@@ -151,3 +151,66 @@ def test_stream_delete_audit_logs_each_deleted_pair_once(spark, scratch_dir):
     final, log = stream_delete_audit(spark, stream, follows, ["follower_id", "followee_id"], f"{scratch_dir}/job")
     assert rows(log) == [(10, 1), (10, 2), (20, 1)]
     assert rows(final) == [(3, 4)]
+
+
+class Crash(RuntimeError):
+    """Stands in for a process dying in the middle of a micro-batch."""
+
+
+def test_reserve_totals_replay_after_a_crash_mid_batch(spark, scratch_dir, monkeypatch):
+    from ledgerframe.streaming import claims as stream_claims
+
+    chunks = reserve_chunks(spark)
+    write_files(chunks, f"{scratch_dir}/in")
+    real_publish = stream_claims.VersionedTable.publish
+    calls = {"n": 0}
+
+    def publish_then_die(self, version):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            # The batch's new version is written but not published, and the batch is not committed.
+            raise Crash("stopped mid-batch")
+        real_publish(self, version)
+
+    monkeypatch.setattr(stream_claims.VersionedTable, "publish", publish_then_die)
+
+    def run():
+        stream = parquet_stream(spark, f"{scratch_dir}/in", SCHEMAS["reserve"], max_files_per_trigger=1)
+        return stream_reserve_totals(spark, stream, f"{scratch_dir}/job")
+
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(stream_claims.VersionedTable, "publish", real_publish)
+    assert rows(run()) == rows(batch_totals(chunks))
+
+
+def test_delete_audit_replay_after_a_crash_mid_batch(spark, scratch_dir, monkeypatch):
+    from ledgerframe.streaming import guards as stream_guards
+
+    follows = table(spark, "follows", [
+        {"follower_id": a, "followee_id": b} for a, b in [(10, 1), (10, 2), (20, 1), (3, 4)]
+    ])
+    requests = table(spark, "follows", [{"follower_id": a, "followee_id": b} for a, b in [(10, 1), (20, 1), (10, 2)]])
+    write_files([requests.filter("follower_id = 10"), requests], f"{scratch_dir}/in")
+    real_commit = stream_guards.VersionedTable.commit
+    calls = {"n": 0}
+
+    def commit_then_die(self, df, version):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            # The batch's log rows are written, its table version is not.
+            raise Crash("stopped mid-batch")
+        return real_commit(self, df, version)
+
+    monkeypatch.setattr(stream_guards.VersionedTable, "commit", commit_then_die)
+
+    def run():
+        stream = parquet_stream(spark, f"{scratch_dir}/in", SCHEMAS["follows"], max_files_per_trigger=1)
+        return stream_delete_audit(spark, stream, follows, ["follower_id", "followee_id"], f"{scratch_dir}/job")
+
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(stream_guards.VersionedTable, "commit", real_commit)
+    final, log = run()
+    assert rows(log) == [(10, 1), (10, 2), (20, 1)]
+    assert rows(final) == [(3, 4)]
