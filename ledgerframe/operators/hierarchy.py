@@ -25,8 +25,9 @@ def ancestor_closure(df: DataFrame, id_col: str, parent_col: str, max_depth: int
 
     Semi-naive iteration: each round extends only the pairs found in the
     previous round and drops pairs already known, so a loop ends once every
-    member is listed. Lineage is cut with ``checkpoint()`` each round, which
-    needs ``spark.checkpoint.dir``. Rounds equal the longest chain.
+    member is listed. Each round's new pairs are cut from their lineage with
+    ``checkpoint()`` (which needs ``spark.checkpoint.dir``), so the known set is
+    a union of checkpointed rounds. Rounds equal the longest chain.
     """
     edges = parent_edges(df, id_col, parent_col).cache()
     known = edges.select(
@@ -47,7 +48,8 @@ def ancestor_closure(df: DataFrame, id_col: str, parent_col: str, max_depth: int
         )
         if step.isEmpty():
             break
-        known = known.unionByName(step).checkpoint()
+        # Every part of the union is already checkpointed, so its lineage stays short.
+        known = known.unionByName(step)
         frontier = step
     edges.unpersist()
     return known.withColumnRenamed("node", id_col)
