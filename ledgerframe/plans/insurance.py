@@ -983,12 +983,26 @@ def claim_integrity_report(
             F.lit(check).alias("check"), F.col("_k").cast("string").alias("value"), "rows"
         )
 
+    # One scan of claimant serves its three checks: later steps reuse this aggregate's shuffle.
+    per_claimant = claimant.groupBy("claimant_id", "claim_id", "patient_id").agg(F.count(F.lit(1)).alias("_n"))
+
+    def dangling_counted(key: str, parent: DataFrame, parent_key: str, check: str) -> DataFrame:
+        counted = (
+            per_claimant.filter(F.col(key).isNotNull())
+            .groupBy(F.col(key).alias("_k"))
+            .agg(F.sum("_n").alias("rows"))
+        )
+        return counted.join(parent.select(F.col(parent_key).alias("_k")), "_k", "left_anti").select(
+            F.lit(check).alias("check"), F.col("_k").cast("string").alias("value"), "rows"
+        )
+
     checks = [
-        primary_key_violations(claimant, ["claimant_id"]).select(
-            F.lit("claimant_pk").alias("check"), F.col("claimant_id").cast("string").alias("value"), "rows"
-        ),
-        dangling(claimant, "claim_id", claim, "claim_id", "claimant_claim"),
-        dangling(claimant, "patient_id", patient, "patient_id", "claimant_patient"),
+        per_claimant.groupBy("claimant_id")
+        .agg(F.sum("_n").alias("rows"))
+        .filter((F.col("rows") > 1) | F.col("claimant_id").isNull())
+        .select(F.lit("claimant_pk").alias("check"), F.col("claimant_id").cast("string").alias("value"), "rows"),
+        dangling_counted("claim_id", claim, "claim_id", "claimant_claim"),
+        dangling_counted("patient_id", patient, "patient_id", "claimant_patient"),
         reserve_checks,
         _violations(
             claim.filter(F.col("examiner_code").isNotNull())
