@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (offices, staff, types, statuses) stay far below this.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Lookup tables (offices, staff, types, statuses) and one claim's claimants stay far below this;
+# at a few hundred bytes per row it keeps a broadcast side to tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
