@@ -163,7 +163,15 @@ def quarantine_outcome(
     missing_amount, unknown_user (NULL or no staff user, ignoring case and
     trailing spaces).
     """
-    claimants = claimant.select("claimant_id", F.lit(True).alias("_claimant_ok")).distinct()
+    # Only the claimants this input mentions are looked up: the big claimant table is joined with
+    # the (small, per micro-batch) set of ids, which adaptive execution broadcasts at run time.
+    mentioned = reserve.select("claimant_id").distinct()
+    claimants = (
+        claimant.select("claimant_id")
+        .join(mentioned, "claimant_id", "inner")
+        .distinct()
+        .withColumn("_claimant_ok", F.lit(True))
+    )
     types = reserve_type.select("reserve_type_id", F.lit(True).alias("_type_ok"))
     users = staff.select(name_key("user_name").alias("_user_key"), F.lit(True).alias("_user_ok"))
     small = fits_broadcast(types, users)
