@@ -111,28 +111,51 @@ def _write_next(spark: SparkSession, next_state: DataFrame) -> DataFrame:
 
 
 def fill_missing_grade_job(spark: SparkSession, base: str) -> DataFrame:
+    """A NULL entering grade becomes 1. Reads the tables below ``base`` and writes the result as a new version
+    below ``spark.checkpoint.dir``.
+    """
     return _write_next(spark, fill_missing_grade(TableSet(spark, base).gt_results))
 
 
 def assign_single_preference_job(spark: SparkSession, base: str) -> DataFrame:
+    """Unassigned (NULL) students scoring at least 99 get their whole preference text. Reads the tables below
+    ``base`` and writes the result as a new version below ``spark.checkpoint.dir``.
+    """
     return _write_next(spark, assign_single_preference(TableSet(spark, base).gt_results))
 
 
 def normalize_preferences_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every '/' in the preference list becomes ','; nothing else changes. Reads the tables below ``base`` and
+    writes the result as a new version below ``spark.checkpoint.dir``.
+    """
     return _write_next(spark, normalize_preferences(TableSet(spark, base).gt_results))
 
 
 def assign_first_choice_job(spark: SparkSession, base: str) -> DataFrame:
+    """After normalising separators, unplaced students scoring exactly 99 get the text before the first comma
+    of their preferences (all of it when there is no comma), untrimmed. Reads the tables below ``base`` and
+    writes the result as a new version below ``spark.checkpoint.dir``.
+    """
     return _write_next(spark, assign_first_choice(TableSet(spark, base).gt_results))
 
 
 def delete_blank_results_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the year with no submission time are removed, whatever else they hold. Reads the tables below
+    ``base`` and writes the result as a new version below ``spark.checkpoint.dir``.
+    """
     return _write_next(spark, delete_blank_results(TableSet(spark, base).gt_results))
 
 
 def admissions_results_cleanup_job(spark: SparkSession, base: str) -> DataFrame:
+    """The whole script in order: grades, single-preference assignment, separators, first-choice assignment,
+    then removal of blank rows. Reads the tables below ``base`` and writes the result as a new version
+    below ``spark.checkpoint.dir``.
+    """
     return _write_next(spark, admissions_results_cleanup(TableSet(spark, base).gt_results))
 
 
 def preferred_school_job(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised preferences of one year with the first comma's position (0 if none) and the first-choice
+    school. Reads the tables below ``base``.
+    """
     return preferred_school(TableSet(spark, base).gt_results)

@@ -221,6 +221,7 @@ def reserve_bucket_report(
 
 
 def reserve_bucket_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Reserve totals in five buckets for claims meeting the review rules. Reads the tables below ``base``."""
     t = TableSet(spark, base)
     return reserve_bucket_report(
         t.claimant, t.claim, t.staff, t.office, t.claimant_type, t.reserve,
@@ -239,6 +240,9 @@ def claimant_bucket_totals(reserve: DataFrame, reserve_type: DataFrame) -> DataF
 
 
 def claimant_bucket_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Reserve balance of every claimant with a bucketed change, split into the five buckets. Reads the tables
+    below ``base``.
+    """
     t = TableSet(spark, base)
     return claimant_bucket_totals(t.reserve, t.reserve_type)
 
@@ -263,6 +267,9 @@ def claim_bucket_totals(
 
 
 def claim_bucket_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Reserve balance per claim in five buckets: every claimant of the claim combined. Reads the tables below
+    ``base``.
+    """
     t = TableSet(spark, base)
     return claim_bucket_totals(t.reserve, t.reserve_type, t.claimant, t.claim)
 
@@ -290,6 +297,7 @@ def office_bucket_totals(
 
 
 def office_bucket_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Reserve balance per examiner office in five buckets. Reads the tables below ``base``."""
     t = TableSet(spark, base)
     return office_bucket_totals(t.reserve, t.reserve_type, t.claimant, t.claim, t.staff, t.office)
 
@@ -320,6 +328,9 @@ def reserve_amount_quantiles(
 
 
 def reserve_amount_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    """Exact change count and approximate median and 90th percentile of amounts per bucket. Reads the tables
+    below ``base``.
+    """
     t = TableSet(spark, base)
     return reserve_amount_quantiles(t.reserve, t.reserve_type)
 
@@ -338,6 +349,9 @@ def distinct_patients_per_office(
 
 
 def distinct_patients_per_office_job(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct non-NULL patients per examiner office (HyperLogLog++, ``rsd`` relative standard
+    deviation). Reads the tables below ``base``.
+    """
     t = TableSet(spark, base)
     return distinct_patients_per_office(t.claimant, t.claim, t.staff, t.office)
 
@@ -359,6 +373,9 @@ def users_per_office(office: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def users_per_office_job(spark: SparkSession, base: str) -> DataFrame:
+    """Staff count per office description, offices without staff as 0, largest first. Reads the tables below
+    ``base``.
+    """
     t = TableSet(spark, base)
     return users_per_office(t.office, t.staff)
 
@@ -380,6 +397,9 @@ def staff_reporting_chain(staff: DataFrame) -> DataFrame:
 
 
 def staff_reporting_chain_job(spark: SparkSession, base: str) -> DataFrame:
+    """Supervisor and manager of each user with a complete chain (stored user names). Reads the tables below
+    ``base``.
+    """
     return staff_reporting_chain(TableSet(spark, base).staff)
 
 
@@ -391,6 +411,9 @@ def staff_hierarchy_closure(staff: DataFrame) -> DataFrame:
 
 
 def staff_hierarchy_closure_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every ancestor of every user up the supervisor chain, with the fewest steps. Reads the tables below
+    ``base``.
+    """
     return staff_hierarchy_closure(TableSet(spark, base).staff)
 
 
@@ -416,6 +439,9 @@ def examiner_open_claims(staff: DataFrame, claim: DataFrame, claimant: DataFrame
 
 
 def examiner_open_claims_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per staff user: claims assigned, and claimants of them still open (1) or reopened (2). Reads the tables
+    below ``base``.
+    """
     t = TableSet(spark, base)
     return examiner_open_claims(t.staff, t.claim, t.claimant)
 
@@ -437,6 +463,7 @@ def reserve_changes_by_user(reserve: DataFrame, staff: DataFrame, office_id: int
 
 
 def reserve_changes_by_user_job(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct reserve changes entered by each staff user of one office. Reads the tables below ``base``."""
     t = TableSet(spark, base)
     return reserve_changes_by_user(t.reserve, t.staff)
 
@@ -458,6 +485,9 @@ def reserve_changes_for_office(
 
 
 def reserve_changes_for_office_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct change entered by a user of the named office, with the office's text. Reads the tables
+    below ``base``.
+    """
     t = TableSet(spark, base)
     return reserve_changes_for_office(t.reserve, t.staff, t.office)
 
@@ -503,6 +533,9 @@ def reserve_proportion(
 
 
 def reserve_proportion_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each change on one claim with its claimant's total and its share of that total. Reads the tables below
+    ``base``.
+    """
     t = TableSet(spark, base)
     return reserve_proportion(t.reserve, t.claimant, t.claim)
 
@@ -529,6 +562,7 @@ def reserve_with_total(
 
 
 def reserve_with_total_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each change on one claim with the claim's total as a single value. Reads the tables below ``base``."""
     t = TableSet(spark, base)
     return reserve_with_total(t.reserve, t.claimant, t.claim)
 
@@ -554,6 +588,9 @@ def current_examiner(claim_log: DataFrame) -> DataFrame:
 
 
 def current_examiner_job(spark: SparkSession, base: str) -> DataFrame:
+    """Latest examiner entry per claim; entries tied at the latest time all appear. Reads the tables below
+    ``base``.
+    """
     return current_examiner(TableSet(spark, base).claim_log)
 
 
@@ -569,6 +606,9 @@ def examiner_assigned_as_of(claim_log: DataFrame, as_of: str = DEFAULT_AS_OF) ->
 
 
 def examiner_assigned_as_of_job(spark: SparkSession, base: str) -> DataFrame:
+    """Latest examiner assignment time per claim, counting entries up to the end of ``as_of``. Reads the
+    tables below ``base``.
+    """
     return examiner_assigned_as_of(TableSet(spark, base).claim_log)
 
 
@@ -584,6 +624,9 @@ def last_publish_as_of(reserving_tool: DataFrame, as_of: str = DEFAULT_AS_OF) ->
 
 
 def last_publish_as_of_job(spark: SparkSession, base: str) -> DataFrame:
+    """Latest published worksheet time per claim, counting worksheets up to the end of ``as_of``. Reads the
+    tables below ``base``.
+    """
     return last_publish_as_of(TableSet(spark, base).reserving_tool)
 
 
@@ -601,6 +644,9 @@ def reserve_balance_as_of(
 
 
 def reserve_balance_as_of_job(spark: SparkSession, base: str) -> DataFrame:
+    """Balance per claimant from the distinct changes entered up to the end of ``as_of``. Reads the tables
+    below ``base``.
+    """
     t = TableSet(spark, base)
     return reserve_balance_as_of(t.reserve, t.claimant, t.claim)
 
@@ -621,6 +667,7 @@ def first_last_publish(reserving_tool: DataFrame) -> DataFrame:
 
 
 def first_last_publish_job(spark: SparkSession, base: str) -> DataFrame:
+    """Medical amount at each claim's first and last publish; ties multiply. Reads the tables below ``base``."""
     return first_last_publish(TableSet(spark, base).reserving_tool)
 
 
@@ -635,6 +682,7 @@ def first_last_publish_window(reserving_tool: DataFrame) -> DataFrame:
 
 
 def first_last_publish_window_job(spark: SparkSession, base: str) -> DataFrame:
+    """The same pairs, ordered by claim number. Reads the tables below ``base``."""
     return first_last_publish_window(TableSet(spark, base).reserving_tool)
 
 
@@ -653,6 +701,9 @@ def publish_span_days(reserving_tool: DataFrame) -> DataFrame:
 
 
 def publish_span_days_job(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar days between each claim's first and last publish, longest first. Reads the tables below
+    ``base``.
+    """
     return publish_span_days(TableSet(spark, base).reserving_tool)
 
 
@@ -678,6 +729,9 @@ def largest_publishes(reserving_tool: DataFrame, k: int = 5) -> DataFrame:
 
 
 def largest_publishes_job(spark: SparkSession, base: str) -> DataFrame:
+    """The ``k`` published worksheets with the largest total, typed as the staging table. Reads the tables
+    below ``base`` and writes the result as a new version below ``spark.checkpoint.dir``.
+    """
     staged = largest_publishes(TableSet(spark, base).reserving_tool)
     kept, _ = split_by_lengths(staged, TEXT_LENGTHS["largest_publishes"])
     table = VersionedTable(spark, run_folder(spark, "largest_publishes"))
@@ -712,6 +766,10 @@ def patient_reserve_totals(
 
 
 def patient_reserve_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Reserve total per (claim number, patient name): (rows that fit the staging table, rows set aside for
+    breaking its declared text lengths). Reads the tables below ``base`` and writes the result as a new
+    version below ``spark.checkpoint.dir``.
+    """
     t = TableSet(spark, base)
     kept, aside = patient_reserve_totals(t.claim, t.claimant, t.reserve, t.patient)
     folder = run_folder(spark, "patient_totals")
@@ -789,6 +847,9 @@ def _create_medical_cases(spark: SparkSession, reserving_tool: DataFrame, folder
 
 
 def worst_case_reserve_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows for the medical cases table: (accepted, rejected). Reads the tables below ``base`` and writes the
+    result as a new version below ``spark.checkpoint.dir``.
+    """
     t = TableSet(spark, base)
     return _create_medical_cases(spark, t.reserving_tool, run_folder(spark, "medical_cases"))
 
@@ -819,6 +880,10 @@ def best_case_backfill(medical_cases: DataFrame, reserving_tool: DataFrame) -> D
 
 
 def best_case_backfill_job(spark: SparkSession, base: str) -> DataFrame:
+    """Add ``best_case_medical_reserve`` and fill it with ``medical_amount * 0.5`` of the matching worksheet;
+    fails when a worksheet id repeats. Reads the tables below ``base`` and writes the result as a new
+    version below ``spark.checkpoint.dir``.
+    """
     t = TableSet(spark, base)
     folder = run_folder(spark, "medical_cases")
     cases = _create_medical_cases(spark, t.reserving_tool, folder)
@@ -851,6 +916,9 @@ def add_reserve_type(
 
 
 def add_reserve_type_job(spark: SparkSession, base: str) -> DataFrame:
+    """Append one active type numbered after the largest id, under ``parent_id``. Reads the tables below
+    ``base`` and writes the result as a new version below ``spark.checkpoint.dir``.
+    """
     t = TableSet(spark, base)
     return VersionedTable(spark, run_folder(spark, "reserve_type")).commit(add_reserve_type(t.reserve_type), 1)
 
@@ -861,6 +929,9 @@ def dedupe_reserve_changes(reserve: DataFrame) -> DataFrame:
 
 
 def dedupe_reserve_changes_job(spark: SparkSession, base: str) -> DataFrame:
+    """One row per ``reserve_id``; distinct changes with equal values all stay. Reads the tables below
+    ``base`` and writes the result as a new version below ``spark.checkpoint.dir``.
+    """
     t = TableSet(spark, base)
     return VersionedTable(spark, run_folder(spark, "reserve")).commit(dedupe_reserve_changes(t.reserve), 1)
 
@@ -895,6 +966,7 @@ def reserve_limit_breaches(
 
 
 def reserve_limit_breaches_job(spark: SparkSession, base: str) -> DataFrame:
+    """Claims whose total reserve reaches their examiner's reserve limit. Reads the tables below ``base``."""
     t = TableSet(spark, base)
     return reserve_limit_breaches(t.reserve, t.claimant, t.claim, t.staff)
 
@@ -1031,6 +1103,9 @@ def claim_integrity_report(
 
 
 def claim_integrity_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """(check, value, rows) for every failing key, reference and length check. Reads the tables below ``base``
+    and writes the result as a new version below ``spark.checkpoint.dir``.
+    """
     t = TableSet(spark, base)
     report = claim_integrity_report(
         t.claim, t.claimant, t.patient, t.reserve, t.reserve_type, t.staff, t.claim_log, t.reserving_tool

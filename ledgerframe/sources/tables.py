@@ -101,6 +101,7 @@ TEXT_LENGTHS: dict[str, dict[str, int]] = {
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` below ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

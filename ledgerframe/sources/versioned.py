@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 
 class VersionedTable:
+    """A table stored as immutable version folders ``<root>/v=<n>`` plus a ``_head`` pointer."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -20,4 +20,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the streaming jobs that have a ``.sql`` file stating their final table."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -228,22 +228,36 @@ def _table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigg
 
 
 def stream_reserve_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per-claimant balance, change count and latest change time, kept current as changes arrive. Streams its
+    table file of ``base``; outputs and checkpoints go below ``spark.checkpoint.dir``.
+    """
     return stream_reserve_totals(spark, _table_stream(spark, base, "reserve"), run_folder(spark, "reserve_totals"))
 
 
 def stream_publish_bounds_job(spark: SparkSession, base: str) -> DataFrame:
+    """First and last publish time and publish count per claim, kept current as worksheets arrive (a running
+    aggregate upserted by claim number). Streams its table file of ``base``; outputs and checkpoints go
+    below ``spark.checkpoint.dir``.
+    """
     return stream_publish_bounds(
         spark, _table_stream(spark, base, "reserving_tool"), run_folder(spark, "publish_bounds")
     )
 
 
 def stream_current_examiner_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each claim's current examiner entries, kept current as log entries arrive. Streams its table file of
+    ``base``; outputs and checkpoints go below ``spark.checkpoint.dir``.
+    """
     return stream_current_examiner(
         spark, _table_stream(spark, base, "claim_log"), run_folder(spark, "current_examiner")
     )
 
 
 def stream_reserve_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
+    """Judge each arriving reserve change once: accepted rows go to a clean table, the others to quarantine
+    with their reason. Returns (reserve_id, outcome) per distinct change. Streams its table file of
+    ``base``; outputs and checkpoints go below ``spark.checkpoint.dir``.
+    """
     t = TableSet(spark, base)
     return stream_reserve_quarantine(
         spark,
