@@ -206,12 +206,15 @@ def reserve_bucket_report(
     if dedupe:
         return report.select(*REPORT_KEYS, *BUCKET_COLS)
 
+    # Claimants are counted only for the claims that survived the review: the kept claims are few,
+    # so adaptive execution broadcasts them and the claimant table is read without a shuffle.
+    kept = report.select("claim_number").distinct()
     per_claim = (
-        claimant.groupBy("claim_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .join(claim.select("claim_id", "claim_number"), "claim_id", "inner")
+        claim.select("claim_id", "claim_number")
+        .join(kept, "claim_number", "left_semi")
+        .join(claimant.select("claim_id"), "claim_id", "inner")
         .groupBy("claim_number")
-        .agg(F.sum("_n").alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     return (
         report.join(per_claim, "claim_number", "inner")
