@@ -371,7 +371,7 @@ def users_per_office(office: DataFrame, staff: DataFrame) -> DataFrame:
         .join(staff.select("office_id", "user_name"), "office_id", "left")
         .groupBy(F.col("office_desc").alias("office"))
         .agg(F.count("user_name").alias("user_count"))
-        .orderBy(F.col("user_count").desc())
+        .orderBy(F.col("user_count").desc(), F.col("office").asc_nulls_first())
     )
 
 
@@ -587,7 +587,7 @@ def current_examiner(claim_log: DataFrame) -> DataFrame:
         F.col("pk").alias("claim_id"),
         F.col("new_value").alias("current_examiner"),
         F.col("entry_date").alias("assigned_date"),
-    ).orderBy("claim_id")
+    ).orderBy("claim_id", "current_examiner")
 
 
 def current_examiner_job(spark: SparkSession, base: str) -> DataFrame:
@@ -681,7 +681,9 @@ def first_last_publish_window(reserving_tool: DataFrame) -> DataFrame:
     windows whose group limit runs before the shuffle, so a claim with a
     very large number of worksheets is not gathered into one task.
     """
-    return first_last_publish(reserving_tool).orderBy("claim_number")
+    return first_last_publish(reserving_tool).orderBy(
+        "claim_number", "first_medical_amount", "last_medical_amount"
+    )
 
 
 def first_last_publish_window_job(spark: SparkSession, base: str) -> DataFrame:
@@ -699,7 +701,8 @@ def publish_span_days(reserving_tool: DataFrame) -> DataFrame:
             F.max("entered_on").alias("last_publish_date"),
         )
         .withColumn("difference", calendar_days("first_publish_date", "last_publish_date"))
-        .orderBy(F.col("difference").desc())
+        # The claim number breaks ties, so many claims with the same span still sort in parallel.
+        .orderBy(F.col("difference").desc(), "claim_number")
     )
 
 

@@ -53,7 +53,8 @@ def _rated(series: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def series_ratings(series: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every rating with its series title, by title."""
-    return _rated(series, reviews).select("title", "rating").orderBy("title")
+    # Sorting by review id within a title lets the range sort split a title with very many reviews.
+    return _rated(series, reviews).orderBy("title", "id").select("title", "rating")
 
 
 def series_avg_rating(series: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def series_avg_rating(series: DataFrame, reviews: DataFrame) -> DataFrame:
         _series_sums(series, reviews)
         .groupBy("title")
         .agg(_mean().alias("avg_rating"))
-        .orderBy(F.col("avg_rating").asc_nulls_first())
+        .orderBy(F.col("avg_rating").asc_nulls_first(), F.col("title").asc_nulls_first())
     )
 
 
@@ -87,7 +88,7 @@ def genre_avg_rating(series: DataFrame, reviews: DataFrame) -> DataFrame:
         _series_sums(series, reviews)
         .groupBy("genre")
         .agg(_rounded_mean().alias("avg_rating"))
-        .orderBy(F.col("avg_rating").desc())
+        .orderBy(F.col("avg_rating").desc(), F.col("genre").asc_nulls_first())
     )
 
 
@@ -107,7 +108,8 @@ def reviewer_stats(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
             F.when(F.sum("_reviews") > 0, F.lit("active")).otherwise(F.lit("inactive")).alias("status"),
             _mean().alias("_mean"),
         )
-        .orderBy(F.col("_mean").desc_nulls_last())
+        # Names break ties; every reviewer without ratings shares the NULL mean.
+        .orderBy(F.col("_mean").desc_nulls_last(), "first_name", "last_name")
         .drop("_mean")
     )
 
@@ -121,6 +123,6 @@ def review_details(series: DataFrame, reviews: DataFrame, reviewers: DataFrame)
             "reviewer_id",
             "inner",
         )
+        .orderBy("title", "id")
         .select("title", "rating", join_strict("first_name", "last_name", sep=" ").alias("reviewer"))
-        .orderBy("title")
     )

@@ -36,7 +36,7 @@ def signups_by_weekday(users: DataFrame) -> DataFrame:
     return (
         users.groupBy(weekday_name("created_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("num_of_users"))
-        .orderBy(F.col("num_of_users").desc())
+        .orderBy(F.col("num_of_users").desc(), F.col("day").asc_nulls_first())
     )
 
 
