@@ -141,7 +141,8 @@ def stream_current_examiner(spark: SparkSession, claim_log: DataFrame, folder: s
         ).select("claim_log_id", "pk", "new_value", "entry_date")
         current = table.current(before=batch_id)
         touched = entries.select("pk").distinct()
-        candidates = current.join(touched, "pk", "left_semi").unionByName(entries).dropDuplicates(["claim_log_id"])
+        # Entries with one claim_log_id are copies, so whole-row distinct removes repeats.
+        candidates = current.join(touched, "pk", "left_semi").unionByName(entries).distinct()
         latest = rows_at_extreme(candidates, "pk", "entry_date")
         untouched = current.join(touched, "pk", "left_anti")
         table.replace(untouched.unionByName(latest.select(*EXAMINER_SCHEMA.fieldNames())), batch_id)
