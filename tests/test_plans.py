@@ -56,3 +56,8 @@ def test_latest_rows_limit_before_shuffle(t):
 def test_cleanup_is_one_scan_without_shuffle(t):
     text = plan_text(admissions.admissions_results_cleanup(t.gt_results), "simple")
     assert text.count("FileScan parquet") == 1 and "Exchange" not in text
+
+
+def test_aggregations_stay_hash_based(t):
+    for name, df in plans(t):
+        assert "SortAggregate" not in plan_text(df, "formatted"), f"{name} falls back to a sort-based aggregate"
