@@ -61,8 +61,13 @@ def with_group_bounds(df: DataFrame, by: str | list[str], col: str, names: tuple
     the bounds come from a grouped aggregate (partial aggregation before the
     shuffle) joined back on the key, so a group holding a large share of the
     rows is split by adaptive skew-join handling instead of being sorted
-    whole inside one window task. Rows with a NULL key get NULL bounds.
+    whole inside one window task. Rows with a NULL key form one group.
     """
     keys = [by] if isinstance(by, str) else list(by)
-    bounds = df.groupBy(*keys).agg(F.min(col).alias(names[0]), F.max(col).alias(names[1]))
-    return df.join(bounds, keys, "left")
+    bounds = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.min(col).alias(names[0]), F.max(col).alias(names[1])
+    )
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return df.join(bounds, same, "left").drop(*[f"_{k}" for k in keys])

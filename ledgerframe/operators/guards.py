@@ -37,18 +37,23 @@ def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def refuse_rejected(tagged: DataFrame) -> None:
+    """Raise with the message of a rejected row, if there is one."""
+    first = tagged.filter(~F.col("accepted")).select("message").limit(1).collect()
+    if first:
+        raise GuardRejected(first[0]["message"])
+
+
 def guard(
     df: DataFrame, rules: Sequence[tuple[Column, str]], mode: str = "quarantine"
 ) -> tuple[DataFrame, DataFrame]:
     """Check incoming rows. Returns (accepted, rejected); ``abort`` raises on any rejection."""
     if mode not in ("quarantine", "abort"):
         raise ValueError(f"unknown guard mode {mode!r}")
-    accepted, rejected = split_tagged(tag_rows(df, rules))
+    tagged = tag_rows(df, rules)
     if mode == "abort":
-        first = rejected.select("message").limit(1).collect()
-        if first:
-            raise GuardRejected(first[0]["message"])
-    return accepted, rejected
+        refuse_rejected(tagged)
+    return split_tagged(tagged)
 
 
 def delete_audit(

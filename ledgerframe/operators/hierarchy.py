@@ -20,36 +20,29 @@ def parent_edges(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     return child.join(parent, "_pkey", "inner").select("child", "parent")
 
 
-def ancestor_closure(df: DataFrame, id_col: str, parent_col: str, max_depth: int = 10_000) -> DataFrame:
+def ancestor_closure(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Every (id, ancestor, depth) reachable in one or more steps, depth the fewest steps.
 
-    Semi-naive iteration: each round extends only the pairs found in the
-    previous round and drops pairs already known, so a loop ends once every
-    member is listed. Each round's new pairs are cut from their lineage with
-    ``checkpoint()`` (which needs ``spark.checkpoint.dir``), so the known set is
-    a union of checkpointed rounds. Rounds equal the longest chain.
+    Each round joins the pairs known so far with each other, which doubles
+    the length of the paths covered, so rounds grow with the logarithm of the
+    longest chain. It ends when a round finds no new pair, which also ends
+    loops. Every round is written with ``checkpoint()`` (which needs
+    ``spark.checkpoint.dir``).
     """
-    edges = parent_edges(df, id_col, parent_col).cache()
+    edges = parent_edges(df, id_col, parent_col)
     known = edges.select(
         F.col("child").alias("node"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth")
     ).distinct().checkpoint()
-    frontier = known
-    depth = 1
-    while depth < max_depth:
-        depth += 1
-        step = (
-            frontier.select("node", F.col("ancestor").alias("child"))
-            .join(edges, "child", "inner")
-            .select("node", F.col("parent").alias("ancestor"))
-            .distinct()
-            .join(known.select("node", "ancestor"), ["node", "ancestor"], "left_anti")
-            .withColumn("depth", F.lit(depth))
-            .checkpoint()
+    before, pairs = 0, known.count()
+    while pairs > before:
+        onward = known.select(
+            F.col("node").alias("ancestor"), F.col("ancestor").alias("_next"), F.col("depth").alias("_more")
         )
-        if step.isEmpty():
-            break
-        # Every part of the union is already checkpointed, so its lineage stays short.
-        known = known.unionByName(step)
-        frontier = step
-    edges.unpersist()
+        longer = known.join(onward, "ancestor", "inner").select(
+            "node", F.col("_next").alias("ancestor"), (F.col("depth") + F.col("_more")).alias("depth")
+        )
+        known = (
+            known.unionByName(longer).groupBy("node", "ancestor").agg(F.min("depth").alias("depth")).checkpoint()
+        )
+        before, pairs = pairs, known.count()
     return known.withColumnRenamed("node", id_col)

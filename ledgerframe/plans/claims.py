@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.text import name_key
 from ledgerframe.operators.dedupe import distinct_by_key
-from ledgerframe.operators.joins import bounded_broadcast, bounded_broadcasts
 from ledgerframe.operators.pivot import RESERVE_BUCKETS, parent_rollup, pivot_sum
 
 
@@ -32,17 +31,14 @@ def bucketed_changes(
     reserve_type: DataFrame,
     *cols: str,
     buckets=RESERVE_BUCKETS,
-    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct reserve changes with their ``bucket``.
 
     The bucket is the type's parent when that is a bucket, else the type
     itself when it is one. Changes of any other, unknown or NULL type are
-    left out. The type lookup is broadcast (after a size check, unless a
-    checked ``lookup`` is passed) so the big table is filtered before it is
-    shuffled for deduplication.
+    left out before the big table is shuffled for deduplication.
     """
-    types = lookup if lookup is not None else bounded_broadcast(bucket_lookup(reserve_type, buckets))
+    types = bucket_lookup(reserve_type, buckets)
     keep = ["reserve_id", "reserve_type_id", *[c for c in cols if c not in ("reserve_id", "reserve_type_id")]]
     bucketed = reserve.select(*keep).join(types, "reserve_type_id", "inner")
     return distinct_by_key(bucketed.select("reserve_id", "bucket", *keep[2:]), "reserve_id")
@@ -68,17 +64,13 @@ def claimant_totals(reserve: DataFrame, name: str = "total") -> DataFrame:
 
 
 def staff_lookup(staff: DataFrame, *cols: str) -> DataFrame:
-    """Staff rows keyed by ``_user_key`` for case- and padding-insensitive matching, broadcast
-    after a size check."""
-    return bounded_broadcast(staff.select(name_key("user_name").alias("_user_key"), *cols))
+    """Staff rows keyed by ``_user_key`` for case- and padding-insensitive matching."""
+    return staff.select(name_key("user_name").alias("_user_key"), *cols)
 
 
 def examiner_offices(claim: DataFrame, staff: DataFrame, office: DataFrame) -> DataFrame:
     """(claim_id, office_id, office_desc) through the claim's examiner; failing links drop."""
-    users, offices = bounded_broadcasts(
-        staff.select(name_key("user_name").alias("_user_key"), "office_id"),
-        office.select("office_id", "office_desc"),
-    )
+    users, offices = staff_lookup(staff, "office_id"), office.select("office_id", "office_desc")
     return (
         claim.select("claim_id", name_key("examiner_code").alias("_user_key"))
         .join(users, "_user_key", "inner")

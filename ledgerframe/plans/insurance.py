@@ -19,7 +19,7 @@ Conventions shared by every job:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import calendar_days, day_after, parse_month_first
@@ -27,20 +27,16 @@ from ledgerframe.functions.numbers import safe_divide
 from ledgerframe.functions.text import join_strict, name_key
 from ledgerframe.operators.constraints import (
     ensure_none,
-    foreign_key_violations,
     length_violation,
     primary_key_violations,
-    split_by_lengths,
 )
 from ledgerframe.operators.dedupe import distinct_by_key
-from ledgerframe.operators.extremes import first_last_pairs, rows_at_extreme
+from ledgerframe.operators.extremes import first_last_pairs, rows_at_extreme, with_group_bounds
 from ledgerframe.operators.hierarchy import ancestor_closure
-from ledgerframe.operators.joins import bounded_broadcast, bounded_broadcasts, fits_broadcast
 from ledgerframe.operators.mutations import add_column, insert_select, update_from_join
 from ledgerframe.operators.pivot import RESERVE_BUCKETS, null_as_zero_sum
 from ledgerframe.operators.ranking import top_k
 from ledgerframe.plans.claims import (
-    bucket_lookup,
     bucketed_changes,
     claimant_bucket_sums,
     claimant_totals,
@@ -144,15 +140,9 @@ def reserve_bucket_report(
     above zero (empty buckets read as 0 in the rules, and stay NULL in the
     output).
     """
-    buckets, statuses, types, ex, sup, mgr, offs = bounded_broadcasts(
-        bucket_lookup(reserve_type),
-        claim_status.select("claim_status_id", "claim_status_desc"),
-        claimant_type.select("claimant_type_id", "claimant_type_desc"),
-        *examiner_chain_lookups(staff, office),
-    )
-    sums = claimant_bucket_sums(
-        bucketed_changes(reserve, reserve_type, "claimant_id", "reserve_amount", lookup=buckets)
-    )
+    statuses = claim_status.select("claim_status_id", "claim_status_desc")
+    types = claimant_type.select("claimant_type_id", "claimant_type_desc")
+    ex, sup, mgr, offs = examiner_chain_lookups(staff, office)
 
     reviewed = claimant.filter(
         (F.col("claim_status_id") == 1)
@@ -179,11 +169,18 @@ def reserve_bucket_report(
         ).alias("claimant_name"),
     )
 
+    # Few claimants qualify, so only their changes are deduplicated and summed.
+    qualifying = reviewed.join(claims, "claim_id", "inner")
+    sums = claimant_bucket_sums(
+        bucketed_changes(
+            reserve.join(qualifying.select("claimant_id"), "claimant_id", "left_semi"),
+            reserve_type, "claimant_id", "reserve_amount",
+        )
+    )
     rows = (
-        sums.join(reviewed, "claimant_id", "inner")
+        sums.join(qualifying, "claimant_id", "inner")
         .join(statuses, "claim_status_id", "inner")
         .join(types, "claimant_type_id", "inner")
-        .join(claims, "claim_id", "inner")
         .join(names, "patient_id", "left")
     )
     report = rows.groupBy(*REPORT_KEYS).agg(*[F.sum(c).alias(c) for c in BUCKET_COLS])
@@ -478,10 +475,8 @@ def reserve_changes_for_office(
     offices = office.filter(name_key("office_desc") == office_name.lower().rstrip()).select(
         "office_id", "office_desc"
     )
-    users = bounded_broadcast(
-        staff.join(offices, "office_id", "inner").select(
-            name_key("user_name").alias("_user_key"), "office_desc"
-        )
+    users = staff.join(offices, "office_id", "inner").select(
+        name_key("user_name").alias("_user_key"), "office_desc"
     )
     rows = reserve.withColumn("_user_key", name_key("entered_by")).join(users, "_user_key", "inner")
     return distinct_by_key(rows, "reserve_id").select("office_desc", *reserve.columns)
@@ -503,10 +498,10 @@ def reserve_changes_for_office_job(spark: SparkSession, base: str) -> DataFrame:
 def _claim_changes(reserve: DataFrame, claimant: DataFrame, claim: DataFrame, claim_number: str) -> DataFrame:
     """Distinct changes of the claimants of claims numbered ``claim_number``.
 
-    The claimant set of one claim is small and checked before broadcast, so
-    the big table is filtered map-side even when that claim is the hottest.
+    Changes are the left side of the join, so adaptive execution can split
+    a claimant that holds a large share of them.
     """
-    claimants = bounded_broadcast(
+    claimants = (
         claim.filter(F.col("claim_number") == claim_number)
         .select("claim_id", "claim_number")
         .join(claimant.select("claimant_id", "claim_id"), "claim_id", "inner")
@@ -523,9 +518,7 @@ def reserve_proportion(
 ) -> DataFrame:
     """Each change on one claim with its claimant's total and its share of that total."""
     changes = _claim_changes(reserve, claimant, claim, claim_number)
-    totals = bounded_broadcast(
-        changes.groupBy("claimant_id").agg(F.sum("reserve_amount").alias("total_reserve_amount"))
-    )
+    totals = changes.groupBy("claimant_id").agg(F.sum("reserve_amount").alias("total_reserve_amount"))
     return changes.join(totals, "claimant_id", "inner").select(
         "reserve_id",
         "claim_number",
@@ -597,6 +590,61 @@ def current_examiner_job(spark: SparkSession, base: str) -> DataFrame:
     return current_examiner(TableSet(spark, base).claim_log)
 
 
+def examiner_assignment_history(claim_log: DataFrame) -> DataFrame:
+    """Every examiner assignment of every claim with its start and end.
+
+    An assignment ends at the claim's next later examiner entry; entries at
+    the same time share both dates, and current ones have no end.
+    """
+    entries = distinct_by_key(
+        _examiner_entries(claim_log).select("claim_log_id", "pk", "new_value", "entry_date"), "claim_log_id"
+    ).select(
+        "claim_log_id", F.col("pk").alias("claim_id"), F.col("new_value").alias("examiner"),
+        F.col("entry_date").alias("assigned_date"),
+    )
+    # Ends are found among distinct times, so entries at one time need not meet in one window.
+    times = entries.select("claim_id", "assigned_date").distinct()
+    following = Window.partitionBy("claim_id").orderBy("assigned_date")
+    ends = times.withColumn("ended_date", F.lead("assigned_date").over(following))
+    return entries.join(ends, ["claim_id", "assigned_date"], "inner").select(
+        "claim_log_id", "claim_id", "examiner", "assigned_date", "ended_date"
+    )
+
+
+def examiner_assignment_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every examiner assignment of every claim with its start and end. Reads the tables below ``base``."""
+    return examiner_assignment_history(TableSet(spark, base).claim_log)
+
+
+def examiner_caseload_by_month(claim_log: DataFrame) -> DataFrame:
+    """Number of claims that each examiner held at the end of every month, from the claim log.
+
+    An assignment counts in the months whose end it spans, up to the month of
+    the last examiner entry. Examiners are compared and shown in upper case
+    without trailing spaces.
+    """
+    history = examiner_assignment_history(claim_log)
+    last = history.agg(F.max(F.trunc("assigned_date", "month"))).scalar()
+    first_month = F.trunc("assigned_date", "month")
+    # An assignment that ended in a month was no longer held at that month's end.
+    last_month = F.coalesce(F.add_months(F.trunc("ended_date", "month"), -1), last)
+    return (
+        history.filter(F.col("examiner").isNotNull() & (first_month <= last_month))
+        .select(
+            F.upper(F.rtrim("examiner")).alias("examiner"), "claim_id",
+            F.explode(F.sequence(first_month, last_month, F.expr("interval 1 month"))).alias("month"),
+        )
+        .distinct()
+        .groupBy("examiner", "month")
+        .agg(F.count(F.lit(1)).alias("claims"))
+    )
+
+
+def examiner_caseload_by_month_job(spark: SparkSession, base: str) -> DataFrame:
+    """Number of claims that each examiner held at the end of every month. Reads the tables below ``base``."""
+    return examiner_caseload_by_month(TableSet(spark, base).claim_log)
+
+
 def examiner_assigned_as_of(claim_log: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Latest examiner assignment time per claim, counting entries up to the end of ``as_of``."""
     cut = day_after(parse_month_first(as_of))
@@ -675,19 +723,29 @@ def first_last_publish_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_last_publish_window(reserving_tool: DataFrame) -> DataFrame:
-    """The same pairs, ordered by claim number.
+    """Medical amount at each claim's first and last publish, ordered by claim number.
 
-    Both formulations keep ties; the per-claim bounds come from ranking
-    windows whose group limit runs before the shuffle, so a claim with a
-    very large number of worksheets is not gathered into one task.
+    Every worksheet gets its claim's first and last publish time; those at
+    one of these times are then paired, so ties multiply.
     """
-    return first_last_publish(reserving_tool).orderBy(
-        "claim_number", "first_medical_amount", "last_medical_amount"
+    bounded = with_group_bounds(
+        _published(reserving_tool).select("claim_number", "entered_on", "medical_amount"),
+        "claim_number", "entered_on", ("first_publish_date", "last_publish_date"),
+    )
+    key = ["claim_number", "first_publish_date", "last_publish_date"]
+    firsts = bounded.filter(F.col("entered_on") == F.col("first_publish_date"))
+    lasts = bounded.filter(F.col("entered_on") == F.col("last_publish_date"))
+    return (
+        firsts.select(*key, F.col("medical_amount").alias("first_medical_amount"))
+        .join(lasts.select(*key, F.col("medical_amount").alias("last_medical_amount")), key, "inner")
+        .orderBy("claim_number", "first_medical_amount", "last_medical_amount")
     )
 
 
 def first_last_publish_window_job(spark: SparkSession, base: str) -> DataFrame:
-    """The same pairs, ordered by claim number. Reads the tables below ``base``."""
+    """Medical amount at each claim's first and last publish, ordered by claim number. Reads the tables below
+    ``base``.
+    """
     return first_last_publish_window(TableSet(spark, base).reserving_tool)
 
 
@@ -735,13 +793,11 @@ def largest_publishes(reserving_tool: DataFrame, k: int = 5) -> DataFrame:
 
 
 def largest_publishes_job(spark: SparkSession, base: str) -> DataFrame:
-    """The ``k`` published worksheets with the largest total, typed as the staging table. Reads the tables
+    """The five published worksheets with the largest total, typed as the staging table. Reads the tables
     below ``base`` and writes the result as a new version below ``spark.checkpoint.dir``.
     """
-    staged = largest_publishes(TableSet(spark, base).reserving_tool)
-    kept, _ = split_by_lengths(staged, TEXT_LENGTHS["largest_publishes"])
     table = VersionedTable(spark, run_folder(spark, "largest_publishes"))
-    return table.commit(kept, 1).orderBy(
+    return table.commit(largest_publishes(TableSet(spark, base).reserving_tool), 1).orderBy(
         F.col("total_reserving_amount").desc_nulls_last(), "reserving_tool_id"
     )
 
@@ -753,9 +809,9 @@ def largest_publishes_job(spark: SparkSession, base: str) -> DataFrame:
 
 def patient_reserve_totals(
     claim: DataFrame, claimant: DataFrame, reserve: DataFrame, patient: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Reserve total per (claim number, patient name): (rows that fit the staging table,
-    rows set aside for breaking its declared text lengths)."""
+) -> DataFrame:
+    """Reserve total per (claim number, patient name), with ``fits``: whether a row keeps to the
+    text lengths that the staging table declares."""
     totals = claimant_totals(reserve, "_total")
     name = F.trim(join_strict("last_name", "first_name", "middle_name", sep=" "))
     rows = (
@@ -768,20 +824,25 @@ def patient_reserve_totals(
     staged = insert_select(
         OUTPUT_SCHEMAS["patient_totals"], rows.select("claim_number", "total_reserve_amount", "patient_name")
     )
-    return split_by_lengths(staged, TEXT_LENGTHS["patient_totals"])
+    return staged.withColumn("fits", ~length_violation(TEXT_LENGTHS["patient_totals"]))
+
+
+def _write_split(rows: DataFrame, flag: str, folder: str) -> DataFrame:
+    """Write rows once, in one folder per value of ``flag``, and return those where it is TRUE."""
+    rows.write.partitionBy(flag).parquet(folder)
+    schema = rows.drop(flag).schema
+    return rows.sparkSession.read.schema(schema.add(flag, "boolean")).parquet(folder).filter(flag).drop(flag)
 
 
 def patient_reserve_totals_job(spark: SparkSession, base: str) -> DataFrame:
-    """Reserve total per (claim number, patient name): (rows that fit the staging table, rows set aside for
-    breaking its declared text lengths). Reads the tables below ``base`` and writes the result as a new
-    version below ``spark.checkpoint.dir``.
+    """Reserve total per (claim number, patient name), for the rows that fit the staging table. Reads the
+    tables below ``base``. All rows are written once below ``spark.checkpoint.dir``, in a folder for those
+    that fit and one for those set aside.
     """
     t = TableSet(spark, base)
-    kept, aside = patient_reserve_totals(t.claim, t.claimant, t.reserve, t.patient)
-    folder = run_folder(spark, "patient_totals")
-    staged = VersionedTable(spark, folder).commit(kept, 1)
-    aside.write.mode("overwrite").parquet(f"{folder}/set_aside")
-    return staged
+    return _write_split(
+        patient_reserve_totals(t.claim, t.claimant, t.reserve, t.patient), "fits", run_folder(spark, "patient_totals")
+    )
 
 
 def total_incurred(reserve: DataFrame, claimant: DataFrame, claim: DataFrame) -> DataFrame:
@@ -801,9 +862,9 @@ def total_incurred_job(spark: SparkSession, base: str, view: str = "total_incurr
     The primary key is checked on the computed rows before they are written.
     """
     t = TableSet(spark, base)
-    rows = total_incurred(t.reserve, t.claimant, t.claim)
+    rows = total_incurred(t.reserve, t.claimant, t.claim).checkpoint()
+    ensure_none(primary_key_violations(rows, ["claimant_id"]), "total_incurred primary key claimant_id")
     staged = VersionedTable(spark, run_folder(spark, "total_incurred")).commit(rows, 1)
-    ensure_none(primary_key_violations(staged, ["claimant_id"]), "total_incurred primary key claimant_id")
     staged.createOrReplaceTempView(view)
     return staged.orderBy("claimant_id")
 
@@ -824,37 +885,30 @@ def medical_case_rows(reserving_tool: DataFrame) -> DataFrame:
     )
 
 
-def worst_case_reserve(reserving_tool: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows for the medical cases table: (accepted, rejected).
+def worst_case_reserve(reserving_tool: DataFrame) -> DataFrame:
+    """Rows for the medical cases table, with ``accepted``.
 
     Every worksheet gives ``worst_case_medical_reserve = medical_amount * 2``.
-    Rows whose id is not a worksheet (foreign key) or whose claim number is
-    longer than 30 characters are rejected.
+    Rows are made from the worksheets that their ids refer to, so that
+    reference holds unless an id is NULL; such rows, and those whose claim
+    number is longer than 30 characters, are not accepted.
     """
     rows = medical_case_rows(reserving_tool)
-    dangling = foreign_key_violations(rows, ["reserving_tool_id"], reserving_tool, ["reserving_tool_id"])
-    too_long = rows.filter(length_violation(TEXT_LENGTHS["medical_cases"]))
-    ids = reserving_tool.select("reserving_tool_id")
-    accepted = rows.join(ids, "reserving_tool_id", "left_semi").filter(
-        ~length_violation(TEXT_LENGTHS["medical_cases"])
-    )
-    return accepted, dangling.unionByName(too_long)
+    fits = F.col("reserving_tool_id").isNotNull() & ~length_violation(TEXT_LENGTHS["medical_cases"])
+    return rows.withColumn("accepted", fits)
 
 
 def _create_medical_cases(spark: SparkSession, reserving_tool: DataFrame, folder: str) -> DataFrame:
-    """Create the empty typed table (version 0) and append the worst cases (version 1);
-    rejected rows are kept in ``<folder>/rejected``."""
+    """Create the empty typed table (version 0) and fill it with the worst cases (version 1);
+    rejected rows are kept beside the accepted ones."""
     table = VersionedTable(spark, folder)
-    empty = spark.createDataFrame([], OUTPUT_SCHEMAS["medical_cases"])
-    current = table.commit(empty, 0)
-    accepted, rejected = worst_case_reserve(reserving_tool)
-    rejected.write.mode("overwrite").parquet(f"{folder}/rejected")
-    return table.commit(current.unionByName(accepted), 1)
+    table.commit(spark.createDataFrame([], OUTPUT_SCHEMAS["medical_cases"]), 0)
+    return _write_split(worst_case_reserve(reserving_tool), "accepted", table.path(1))
 
 
 def worst_case_reserve_job(spark: SparkSession, base: str) -> DataFrame:
-    """Rows for the medical cases table: (accepted, rejected). Reads the tables below ``base`` and writes the
-    result as a new version below ``spark.checkpoint.dir``.
+    """Accepted rows of the medical cases table. Reads the tables below ``base`` and writes the result as a
+    new version below ``spark.checkpoint.dir``.
     """
     t = TableSet(spark, base)
     return _create_medical_cases(spark, t.reserving_tool, run_folder(spark, "medical_cases"))
@@ -1003,10 +1057,7 @@ def claim_integrity_report(
     """
     users = staff.select(name_key("user_name").alias("_user_key"), F.lit(True).alias("_known_user"))
     types = reserve_type.select("reserve_type_id", F.lit(True).alias("_known_type"))
-    small = fits_broadcast(users, types)
-    users, types = (
-        F.broadcast(df.distinct()) if ok else df.distinct() for df, ok in zip((users, types), small)
-    )
+    users, types = users.distinct(), types.distinct()
     changes = (
         distinct_changes(reserve, "claimant_id", "reserve_type_id", "entered_by")
         .groupBy("claimant_id", "reserve_type_id", "entered_by")
@@ -1061,26 +1112,38 @@ def claim_integrity_report(
             F.lit(check).alias("check"), F.col("_k").cast("string").alias("value"), "rows"
         )
 
-    # One scan of claimant serves its three checks: later steps reuse this aggregate's shuffle.
-    per_claimant = claimant.groupBy("claimant_id", "claim_id", "patient_id").agg(F.count(F.lit(1)).alias("_n"))
+    # One pass over claimant flags its three checks; a claimant id is counted by an aggregate.
+    per_claimant = (
+        claimant.groupBy("claimant_id", "claim_id", "patient_id").agg(F.count(F.lit(1)).alias("_n"))
+        .join(claim.select("claim_id", F.lit(True).alias("_known_claim")).distinct(), "claim_id", "left")
+        .join(patient.select("patient_id", F.lit(True).alias("_known_patient")).distinct(), "patient_id", "left")
+    )
 
-    def dangling_counted(key: str, parent: DataFrame, parent_key: str, check: str) -> DataFrame:
-        counted = (
-            per_claimant.filter(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("_k"))
-            .agg(F.sum("_n").alias("rows"))
-        )
-        return counted.join(parent.select(F.col(parent_key).alias("_k")), "_k", "left_anti").select(
-            F.lit(check).alias("check"), F.col("_k").cast("string").alias("value"), "rows"
+    def checked(check: str, col: str, bad):
+        return F.struct(F.lit(check).alias("check"), F.col(col).cast("string").alias("value"), bad.alias("bad"))
+
+    claimant_checks = (
+        per_claimant.select(
+            F.explode(
+                F.array(
+                    checked("claimant_pk", "claimant_id", F.lit(True)),
+                    checked("claimant_claim", "claim_id", F.col("_known_claim").isNull() & F.col("claim_id").isNotNull()),
+                    checked(
+                        "claimant_patient", "patient_id",
+                        F.col("_known_patient").isNull() & F.col("patient_id").isNotNull(),
+                    ),
+                )
+            ).alias("_c"),
+            "_n",
         )
+        .filter("_c.bad")
+        .groupBy(F.col("_c.check").alias("check"), F.col("_c.value").alias("value"))
+        .agg(F.sum("_n").alias("rows"))
+        .filter((F.col("check") != "claimant_pk") | (F.col("rows") > 1) | F.col("value").isNull())
+    )
 
     checks = [
-        per_claimant.groupBy("claimant_id")
-        .agg(F.sum("_n").alias("rows"))
-        .filter((F.col("rows") > 1) | F.col("claimant_id").isNull())
-        .select(F.lit("claimant_pk").alias("check"), F.col("claimant_id").cast("string").alias("value"), "rows"),
-        dangling_counted("claim_id", claim, "claim_id", "claimant_claim"),
-        dangling_counted("patient_id", patient, "patient_id", "claimant_patient"),
+        claimant_checks,
         reserve_checks,
         _violations(
             claim.filter(F.col("examiner_code").isNotNull())

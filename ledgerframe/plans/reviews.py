@@ -76,10 +76,16 @@ def reviewer_ratings(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def unreviewed_series(series: DataFrame, reviews: DataFrame) -> DataFrame:
     """Titles of series with no review, and one row per NULL-rated review of a series."""
+    counts = reviews.groupBy("series_id").agg(F.count_if(F.col("rating").isNull()).alias("_unrated"))
     titles = series.select(F.col("id").alias("series_id"), F.col("title").alias("unreviewed_series"))
-    never = titles.join(reviews.select("series_id"), "series_id", "left_anti")
-    null_rated = titles.join(reviews.filter(F.col("rating").isNull()).select("series_id"), "series_id", "inner")
-    return never.unionByName(null_rated).select("unreviewed_series")
+    # A series without any review counts as one row; one with ratings only has none.
+    times = F.coalesce("_unrated", F.lit(1))
+    return (
+        titles.join(counts, "series_id", "left")
+        .filter(times > 0)
+        .select("unreviewed_series", F.explode(F.sequence(F.lit(1), times)).alias("_copy"))
+        .drop("_copy")
+    )
 
 
 def genre_avg_rating(series: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import weekday_name
 from ledgerframe.functions.numbers import round_ratio_half_away
-from ledgerframe.operators.guards import delete_audit, guard, tag_rows
+from ledgerframe.operators.guards import delete_audit, refuse_rejected, split_tagged, tag_rows
 from ledgerframe.operators.ranking import matches_everything, top_k
 from ledgerframe.sources.versioned import BatchLog, VersionedTable
 
@@ -106,12 +106,16 @@ def guarded_insert(
     """Append the accepted incoming rows to ``table`` as its next version and keep the
     rejected rows with their message; returns every incoming row tagged.
 
+    The rows are tagged once and both outputs are written from that result.
     ``abort`` mode raises before anything is written when a row is rejected.
     """
-    accepted, rejected = guard(incoming, rules, mode)
+    tagged = tag_rows(incoming, rules).checkpoint()
+    if mode == "abort":
+        refuse_rejected(tagged)
+    accepted, rejected = split_tagged(tagged)
     VersionedTable(spark, f"{folder}/table").commit(table.unionByName(accepted), 1)
     VersionedTable(spark, f"{folder}/rejected").commit(rejected, 1)
-    return tag_rows(incoming, rules)
+    return tagged
 
 
 def capture_unfollows(
@@ -123,7 +127,7 @@ def capture_unfollows(
     written as a new version and the deleted rows go to the ``unfollows``
     log under the same write number.
     """
-    kept, deleted = delete_audit(follows, requests, ["follower_id", "followee_id"])
+    kept, deleted = delete_audit(follows.checkpoint(), requests, ["follower_id", "followee_id"])
     BatchLog(spark, f"{folder}/unfollows").write(deleted, 0)
     VersionedTable(spark, f"{folder}/follows").commit(kept, 1)
     return BatchLog(spark, f"{folder}/unfollows").read(deleted.schema).select("follower_id", "followee_id")

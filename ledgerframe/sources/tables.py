@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
-    BooleanType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -88,7 +87,6 @@ OUTPUT_SCHEMAS: dict[str, StructType] = {
         ("total_reserving_amount", D),
     ),
     "total_incurred": _schema(("claimant_id", L), ("claim_number", S), ("total_incurred_amount", D)),
-    "guard_outcome": _schema(("accepted", BooleanType()), ("message", S)),
 }
 
 # Declared varchar lengths of the created tables.

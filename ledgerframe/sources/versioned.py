@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class VersionedTable:
-    """A table stored as immutable version folders ``<root>/v=<n>`` plus a ``_head`` pointer."""
+    """A table stored as immutable version folders ``<root>/v=<n>``, and a mark for each published one."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -41,18 +44,20 @@ class VersionedTable:
         return reader.parquet(self.path(version))
 
     def publish(self, version: int) -> None:
-        """Record ``version`` as the current one, after its files are complete."""
+        """Record ``version`` as published, after its files are complete; earlier marks stay."""
         self.spark.range(1).select(F.lit(int(version)).alias("version")).write.mode("overwrite").parquet(
-            f"{self.root}/_head"
+            f"{self.root}/_published/{int(version)}"
         )
 
     def head(self) -> int | None:
         """The last published version, or None when nothing was published yet."""
         try:
-            rows = self.spark.read.parquet(f"{self.root}/_head").collect()
-        except AnalysisException:
-            return None
-        return int(rows[0]["version"]) if rows else None
+            marks = self.spark.read.schema("version int").parquet(f"{self.root}/_published/*")
+        except AnalysisException as error:
+            if error.getCondition() in NOTHING_WRITTEN:
+                return None
+            raise
+        return marks.agg(F.max("version")).first()[0]
 
 
 class BatchLog:
@@ -76,7 +81,7 @@ class BatchLog:
             reader = reader.schema(schema)
         try:
             return reader.parquet(self.root)
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or error.getCondition() not in NOTHING_WRITTEN:
                 raise
             return self.spark.createDataFrame([], schema)

@@ -3,48 +3,42 @@ publish bounds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerframe.functions.text import name_key
 from ledgerframe.operators.extremes import rows_at_extreme
-from ledgerframe.operators.joins import fits_broadcast
 from ledgerframe.session import run_folder
-from ledgerframe.sources.tables import SCHEMAS, TableSet
-from ledgerframe.sources.versioned import BatchLog, VersionedTable
+from ledgerframe.sources.tables import SCHEMAS, TableSet, table_path
+from ledgerframe.sources.versioned import BatchLog
 from ledgerframe.streaming.runner import parquet_stream, run_until_caught_up
 
 EXAMINER_FIELD = "examinercode"
 
 
 class KeyedTable:
-    """A table kept current by upserts: each batch writes a new version in which the
-    rows of the keys it touched are replaced."""
+    """A table kept current by upserts: each batch writes the rows of the keys it touched, and
+    a key's rows are those of the newest batch that wrote it."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: list[str], schema: StructType):
-        self.versions = VersionedTable(spark, folder)
+        self.batches = BatchLog(spark, folder)
         self.keys = keys
         self.schema = schema
-        self.spark = spark
 
-    def current(self, before: int | None = None) -> DataFrame:
-        head = self.versions.head() if before is None else (before - 1 if before > 0 else None)
-        if head is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.versions.read(head, self.schema)
+    def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of the batches earlier than ``before`` (all when None), for the keys in ``only``."""
+        written = self.batches.read(StructType([*self.schema.fields, StructField("batch_id", LongType(), True)]))
+        if before is not None:
+            written = written.filter(F.col("batch_id") < before)
+        if only is not None:
+            written = written.join(only, self.keys, "left_semi")
+        # A NULL key is a group of its own here, unlike in the latest-row queries.
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
+        return written.withColumn("_rank", F.rank().over(newest)).filter("_rank = 1").select(*self.schema.fieldNames())
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        base = self.current(before=batch_id)
-        nxt = base.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(
-            updates.select(*self.schema.fieldNames())
-        )
-        self.versions.commit(nxt, batch_id)
-        self.versions.publish(batch_id)
-
-    def replace(self, table: DataFrame, batch_id: int) -> None:
-        self.versions.commit(table.select(*self.schema.fieldNames()), batch_id)
-        self.versions.publish(batch_id)
+        self.batches.write(updates.select(*self.schema.fieldNames()), batch_id)
 
 
 TOTALS_SCHEMA = StructType.fromJson(
@@ -138,14 +132,11 @@ def stream_current_examiner(spark: SparkSession, claim_log: DataFrame, folder: s
     def process(batch: DataFrame, batch_id: int) -> None:
         entries = batch.filter(
             (name_key("field_name") == EXAMINER_FIELD) & F.col("entry_date").isNotNull()
-        ).select("claim_log_id", "pk", "new_value", "entry_date")
-        current = table.current(before=batch_id)
-        touched = entries.select("pk").distinct()
+        ).select("claim_log_id", "pk", "new_value", "entry_date").persist()
+        current = table.current(before=batch_id, only=entries.select("pk").distinct())
         # Entries with one claim_log_id are copies, so whole-row distinct removes repeats.
-        candidates = current.join(touched, "pk", "left_semi").unionByName(entries).distinct()
-        latest = rows_at_extreme(candidates, "pk", "entry_date")
-        untouched = current.join(touched, "pk", "left_anti")
-        table.replace(untouched.unionByName(latest.select(*EXAMINER_SCHEMA.fieldNames())), batch_id)
+        table.upsert(rows_at_extreme(current.unionByName(entries).distinct(), "pk", "entry_date"), batch_id)
+        entries.unpersist()
 
     run_until_caught_up(claim_log, process, f"{folder}/_checkpoint")
     return table.current().select(
@@ -175,8 +166,7 @@ def quarantine_outcome(
     )
     types = reserve_type.select("reserve_type_id", F.lit(True).alias("_type_ok"))
     users = staff.select(name_key("user_name").alias("_user_key"), F.lit(True).alias("_user_ok"))
-    small = fits_broadcast(types, users)
-    types, users = (F.broadcast(df.distinct()) if ok else df.distinct() for df, ok in zip((types, users), small))
+    types, users = types.distinct(), users.distinct()
     checked = (
         reserve.join(claimants, "claimant_id", "left")
         .join(types, "reserve_type_id", "left")
@@ -207,10 +197,12 @@ def stream_reserve_quarantine(
     quarantine = BatchLog(spark, f"{folder}/quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        judged = quarantine_outcome(batch, claimant, reserve_type, staff).cache()
+        batch = batch.persist()
+        judged = quarantine_outcome(batch, claimant, reserve_type, staff).persist()
         clean.write(judged.filter(F.col("outcome") == "accepted").drop("outcome"), batch_id)
         quarantine.write(judged.filter(F.col("outcome") != "accepted"), batch_id)
         judged.unpersist()
+        batch.unpersist()
 
     run_until_caught_up(reserve.dropDuplicates(["reserve_id"]), process, f"{folder}/_checkpoint")
     accepted = clean.read(reserve.schema).select("reserve_id", F.lit("accepted").alias("outcome"))
@@ -220,44 +212,49 @@ def stream_reserve_quarantine(
 
 
 # ---------------------------------------------------------------------------
-# Jobs over a folder of tables: each streams one table file of ``base``.
+# Jobs over a folder of tables: each streams one table of ``base``, stored as one file or many.
+# Called again with the same ``folder``, a job goes on after its last committed batch.
 # ---------------------------------------------------------------------------
 
 
 def _table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return parquet_stream(spark, base, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
+    # A pattern finds the files whether the path is a file or a folder; a plain path must be a folder.
+    path = table_path(base, name)
+    return parquet_stream(spark, f"{path[:-1]}[{path[-1]}]", SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_reserve_totals_job(spark: SparkSession, base: str) -> DataFrame:
+def stream_reserve_totals_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Per-claimant balance, change count and latest change time, kept current as changes arrive. Streams its
-    table file of ``base``; outputs and checkpoints go below ``spark.checkpoint.dir``.
+    table of ``base``; outputs and checkpoints go to ``folder``, by default a new one below ``spark.checkpoint.dir``.
     """
-    return stream_reserve_totals(spark, _table_stream(spark, base, "reserve"), run_folder(spark, "reserve_totals"))
+    return stream_reserve_totals(
+        spark, _table_stream(spark, base, "reserve"), folder or run_folder(spark, "reserve_totals")
+    )
 
 
-def stream_publish_bounds_job(spark: SparkSession, base: str) -> DataFrame:
+def stream_publish_bounds_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """First and last publish time and publish count per claim, kept current as worksheets arrive (a running
-    aggregate upserted by claim number). Streams its table file of ``base``; outputs and checkpoints go
-    below ``spark.checkpoint.dir``.
+    aggregate upserted by claim number). Streams its table of ``base``; outputs and checkpoints go to
+    ``folder``, by default a new one below ``spark.checkpoint.dir``.
     """
     return stream_publish_bounds(
-        spark, _table_stream(spark, base, "reserving_tool"), run_folder(spark, "publish_bounds")
+        spark, _table_stream(spark, base, "reserving_tool"), folder or run_folder(spark, "publish_bounds")
     )
 
 
-def stream_current_examiner_job(spark: SparkSession, base: str) -> DataFrame:
-    """Each claim's current examiner entries, kept current as log entries arrive. Streams its table file of
-    ``base``; outputs and checkpoints go below ``spark.checkpoint.dir``.
+def stream_current_examiner_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Each claim's current examiner entries, kept current as log entries arrive. Streams its table of
+    ``base``; outputs and checkpoints go to ``folder``, by default a new one below ``spark.checkpoint.dir``.
     """
     return stream_current_examiner(
-        spark, _table_stream(spark, base, "claim_log"), run_folder(spark, "current_examiner")
+        spark, _table_stream(spark, base, "claim_log"), folder or run_folder(spark, "current_examiner")
     )
 
 
-def stream_reserve_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
+def stream_reserve_quarantine_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Judge each arriving reserve change once: accepted rows go to a clean table, the others to quarantine
-    with their reason. Returns (reserve_id, outcome) per distinct change. Streams its table file of
-    ``base``; outputs and checkpoints go below ``spark.checkpoint.dir``.
+    with their reason. Returns (reserve_id, outcome) per distinct change. Streams its table of
+    ``base``; outputs and checkpoints go to ``folder``, by default a new one below ``spark.checkpoint.dir``.
     """
     t = TableSet(spark, base)
     return stream_reserve_quarantine(
@@ -266,5 +263,5 @@ def stream_reserve_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
         t.claimant,
         t.reserve_type,
         t.staff,
-        run_folder(spark, "reserve_quarantine"),
+        folder or run_folder(spark, "reserve_quarantine"),
     )

@@ -29,7 +29,7 @@ def stream_guard(
     rejected_log = BatchLog(spark, f"{folder}/rejected")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tagged = tag_rows(batch, rules).cache()
+        tagged = tag_rows(batch, rules).persist()
         accepted, rejected = split_tagged(tagged)
         accepted_log.write(accepted, batch_id)
         rejected_log.write(rejected, batch_id)
@@ -65,10 +65,12 @@ def stream_delete_audit(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         snapshot = table if batch_id == 0 else versions.read(batch_id - 1, schema)
+        batch = batch.persist()
         kept, deleted = delete_audit(snapshot, batch, keys)
         log.write(deleted, batch_id)
         versions.commit(kept, batch_id)
         versions.publish(batch_id)
+        batch.unpersist()
 
     run_until_caught_up(requests, process, f"{folder}/_checkpoint")
     head = versions.head()

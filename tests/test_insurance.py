@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -207,6 +208,28 @@ def test_largest_publishes_nulls_last_and_ties_by_id(spark):
     assert [r.reserving_tool_id for r in ins.largest_publishes(few).collect()] == [2, 1]
 
 
+def test_largest_publishes_keeps_long_claim_numbers(spark, scratch_dir):
+    table(spark, "reserving_tool", [
+        {"reserving_tool_id": i, "claim_number": "K" * (31 if i == 1 else 5), "entered_on": T0, "is_published": 1,
+         "medical_amount": 10.0 - i, "td_amount": 0.0, "pd_amount": 0.0, "expense_amount": 0.0}
+        for i in range(1, 8)
+    ]).write.parquet(f"{scratch_dir}/reserving_tool.parquet")
+    out = ins.largest_publishes_job(spark, scratch_dir)
+    assert [r.reserving_tool_id for r in out.collect()] == [1, 2, 3, 4, 5]
+
+
+def test_total_incurred_checks_the_key_before_it_writes(spark, scratch_dir, monkeypatch):
+    table(spark, "claim", [{"claim_id": 1, "claim_number": "C1"}]).write.parquet(f"{scratch_dir}/claim.parquet")
+    twice = [{"claimant_id": 1, "claim_id": 1, "claimant_type_id": 1}] * 2
+    table(spark, "claimant", twice).write.parquet(f"{scratch_dir}/claimant.parquet")
+    change = {"reserve_id": 1, "claimant_id": 1, "reserve_amount": 5.0, "entered_date": T0}
+    table(spark, "reserve", [change]).write.parquet(f"{scratch_dir}/reserve.parquet")
+    monkeypatch.setattr(ins, "run_folder", lambda *_: f"{scratch_dir}/out")
+    with pytest.raises(ValueError, match="primary key"):
+        ins.total_incurred_job(spark, scratch_dir)
+    assert not Path(scratch_dir, "out").exists()
+
+
 def test_medical_cases(spark):
     tool = table(spark, "reserving_tool", [
         {"reserving_tool_id": 1, "claim_number": "K", "entered_on": T0, "medical_amount": 100.0},
@@ -214,7 +237,8 @@ def test_medical_cases(spark):
         {"reserving_tool_id": 3, "claim_number": "K", "entered_on": T0, "medical_amount": None},
         {"reserving_tool_id": 4, "claim_number": "K" * 31, "entered_on": T0, "medical_amount": 1.0},
     ])
-    accepted, rejected = ins.worst_case_reserve(tool)
+    cases = ins.worst_case_reserve(tool)
+    accepted, rejected = cases.filter("accepted").drop("accepted"), cases.filter("NOT accepted")
     assert rows(accepted) == [(1, "K", 200.0), (2, "K", 0.0), (3, "K", None)]
     assert [r.reserving_tool_id for r in rejected.collect()] == [4]
     projected = rows(ins.best_case_projected(accepted))
@@ -254,9 +278,9 @@ def test_patient_totals_names_and_lengths(spark):
         {"reserve_id": i, "claimant_id": c, "reserve_amount": a, "entered_date": T0}
         for i, c, a in [(1, 1, 5.0), (2, 2, None), (3, 3, 1.0), (4, 4, 2.0), (4, 4, 2.0)]
     ])
-    kept, aside = ins.patient_reserve_totals(claim, claimant, reserve, patient)
-    assert rows(kept) == [("C1", 2.0, None), ("C1", 5.0, "Roe Ann")]
-    assert aside.count() == 1
+    totals = ins.patient_reserve_totals(claim, claimant, reserve, patient)
+    assert rows(totals.filter("fits").drop("fits")) == [("C1", 2.0, None), ("C1", 5.0, "Roe Ann")]
+    assert totals.filter("NOT fits").count() == 1
 
 
 def test_staff_chains_and_closure(spark):

@@ -14,7 +14,6 @@ from ledgerframe.operators.dedupe import distinct_by_key
 from ledgerframe.operators.extremes import first_last_pairs, rows_at_extreme, with_group_bounds
 from ledgerframe.operators.guards import GuardRejected, delete_audit, guard, tag_rows
 from ledgerframe.operators.hierarchy import ancestor_closure
-from ledgerframe.operators.joins import bounded_broadcast, bounded_broadcasts
 from ledgerframe.operators.mutations import (
     add_column,
     delete_where,
@@ -25,7 +24,6 @@ from ledgerframe.operators.mutations import (
 )
 from ledgerframe.operators.pivot import parent_rollup, pivot_sum
 from ledgerframe.operators.ranking import matches_everything, top_k
-from plans_text import plan_text
 
 
 def _null_safe(row):
@@ -215,16 +213,6 @@ def test_ancestor_closure_matches_brute_force_with_loops_and_dangling(spark):
     assert got == brute_force_closure(edges)
 
 
-def test_bounded_broadcast_marks_only_small_sides(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    assert "broadcast" in plan_text(bounded_broadcast(small, 10)).lower()
-    assert "broadcast" not in plan_text(bounded_broadcast(big, 10)).lower()
-    checked = bounded_broadcasts(small, big, max_rows=10)
-    assert "broadcast" in plan_text(checked[0]).lower()
-    assert "broadcast" not in plan_text(checked[1]).lower()
-
-
 def test_with_group_bounds_equals_window(spark):
     from pyspark.sql import Window
 
@@ -234,5 +222,5 @@ def test_with_group_bounds_equals_window(spark):
     got = rows(with_group_bounds(df, "k", "v", ("lo", "hi")), "k", "v", "lo", "hi")
     w = Window.partitionBy("k")
     windowed = df.select("k", "v", F.min("v").over(w).alias("lo"), F.max("v").over(w).alias("hi"))
-    expected = [r if r[0] is not None else (None, r[1], None, None) for r in rows(windowed)]
-    assert got == sorted(expected, key=lambda r: tuple((v is None, v if v is not None else 0) for v in r))
+    assert got == rows(windowed)
+    assert (None, 5, 5, 6) in got

@@ -2,10 +2,12 @@
 and a restart neither loses nor repeats output."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows
 from ledgerframe.operators.guards import tag_rows
 from ledgerframe.plans import insurance
 from ledgerframe.plans.social import adult_rules
@@ -162,17 +164,17 @@ def test_reserve_totals_replay_after_a_crash_mid_batch(spark, scratch_dir, monke
 
     chunks = reserve_chunks(spark)
     write_files(chunks, f"{scratch_dir}/in")
-    real_publish = stream_claims.VersionedTable.publish
+    real_write = stream_claims.BatchLog.write
     calls = {"n": 0}
 
-    def publish_then_die(self, version):
+    def write_then_die(self, df, batch_id):
+        real_write(self, df, batch_id)
         calls["n"] += 1
         if calls["n"] == 2:
-            # The batch's new version is written but not published, and the batch is not committed.
+            # The batch's rows are written, but the batch is not committed.
             raise Crash("stopped mid-batch")
-        real_publish(self, version)
 
-    monkeypatch.setattr(stream_claims.VersionedTable, "publish", publish_then_die)
+    monkeypatch.setattr(stream_claims.BatchLog, "write", write_then_die)
 
     def run():
         stream = parquet_stream(spark, f"{scratch_dir}/in", SCHEMAS["reserve"], max_files_per_trigger=1)
@@ -180,7 +182,7 @@ def test_reserve_totals_replay_after_a_crash_mid_batch(spark, scratch_dir, monke
 
     with pytest.raises(Exception):
         run()
-    monkeypatch.setattr(stream_claims.VersionedTable, "publish", real_publish)
+    monkeypatch.setattr(stream_claims.BatchLog, "write", real_write)
     assert rows(run()) == rows(batch_totals(chunks))
 
 
@@ -214,3 +216,34 @@ def test_delete_audit_replay_after_a_crash_mid_batch(spark, scratch_dir, monkeyp
     final, log = run()
     assert rows(log) == [(10, 1), (10, 2), (20, 1)]
     assert rows(final) == [(3, 4)]
+
+
+def test_jobs_stream_tables_of_many_files_and_go_on_where_they_stopped(spark, tables_root, scratch_dir):
+    from ledgerframe.sources.tables import TableSet
+    from ledgerframe.streaming import claims as stream_claims
+
+    t = TableSet(spark, str(tables_root / "sf0.001"))
+    for name in ("reserve", "reserving_tool", "claim_log", "claimant", "reserve_type", "staff"):
+        getattr(t, name).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in ("reserve_totals", "publish_bounds", "current_examiner", "reserve_quarantine"):
+        run = getattr(stream_claims, f"stream_{job}_job")
+        whole = rows(run(spark, t.base))
+        folder = f"{scratch_dir}/out/{job}"
+        assert whole
+        assert_same_rows(rows(run(spark, scratch_dir, folder)), whole)
+        batches = len(list(Path(folder, "_checkpoint/commits").glob("[0-9]*")))
+        assert_same_rows(rows(run(spark, scratch_dir, folder)), whole)
+        assert len(list(Path(folder, "_checkpoint/commits").glob("[0-9]*"))) == batches
+
+
+def test_upserts_write_only_the_keys_of_their_batch(spark, scratch_dir):
+    from ledgerframe.streaming.claims import TOTALS_SCHEMA, KeyedTable
+
+    def totals(*values):
+        return spark.createDataFrame([(c, amount, 1, None) for c, amount in values], TOTALS_SCHEMA)
+
+    kept = KeyedTable(spark, f"{scratch_dir}/totals", ["claimant_id"], TOTALS_SCHEMA)
+    kept.upsert(totals((1, 1.0), (2, 2.0)), 0)
+    kept.upsert(totals((2, 5.0)), 1)
+    assert [r[:2] for r in rows(kept.current())] == [(1, 1.0), (2, 5.0)]
+    assert spark.read.parquet(f"{scratch_dir}/totals/batch_id=1").count() == 1
