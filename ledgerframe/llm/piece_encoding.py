@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from ledgerframe.llm.piece_model import BYTE, SPACE, build, parse, splits_at_spaces
 
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORD_START = re.compile(f"[^{SPACE}]{SPACE}")
 KNOWN_SEGMENTS = 500_000
 GROUP_CHARS = 2_000_000
 
@@ -64,8 +65,8 @@ class PieceCodec:
         for i, text in enumerate(texts):
             text, start = self._normal(text), 0
             while start < len(text) or not start:
-                end = text.find(SPACE, start + GROUP_CHARS - chars) if len(text) - start > GROUP_CHARS - chars else -1
-                end = len(text) if end < 0 else end
+                cut = WORD_START.search(text, start + GROUP_CHARS - chars)
+                end = cut.end() - 1 if cut else len(text)
                 group.append((i, SEGMENT.findall(text, start, end)))
                 chars, start = chars + end - start, max(end, 1)
                 if chars >= GROUP_CHARS:
