@@ -28,8 +28,12 @@ PIECE = "array<struct<block: long, n_words: long, text: string>>"
 
 @dataclass(frozen=True)
 class Mix:
-    """``shares``: (source, size, target) in words, by source; ``pieces``: what the shards hold."""
+    """``sizes``: (id, source, size) of all documents; ``shares``: (source, size, target); ``pieces``: the shards.
 
+    Sizes and targets are in words.
+    """
+
+    sizes: DataFrame
     shares: DataFrame
     pieces: DataFrame
 
@@ -144,24 +148,25 @@ def mix_sources(
     out in one place.
     """
     spark = documents.sparkSession
-    rows_per_bucket = 20_000
-    n_buckets = max(16, documents.count() // rows_per_bucket)
+    rows_per_bucket = 10_000
+    n_buckets = max(64, documents.count() // rows_per_bucket)
     laid = documents.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("whole"), F.col(source_column).alias("of"),
         F.struct(*[F.col(c) for c in carry], F.lit(0).alias("_")).alias("carried"),
         word_count(F.col(text_column)).alias("size"), F.xxhash64(F.col(id_column), F.lit(seed)).alias("order"),
     ).withColumn("bucket", F.pmod("order", F.lit(n_buckets)))
 
-    buckets = laid.groupBy("of", "bucket").agg(F.sum("size").alias("words")).checkpoint()
+    sizes = laid.select("id", "of", "size", "bucket").checkpoint()
+    buckets = sizes.groupBy("of", "bucket").agg(F.sum("size").alias("words")).checkpoint()
     per_source = buckets.groupBy("of").agg(F.sum("words").alias("size"))
     sources = per_source.orderBy(F.col("of").asc_nulls_last()).limit(max_sources + 1).collect()
     if len(sources) > max_sources:
         raise ValueError(f"more than {max_sources} sources")
-    sizes = np.array([row["size"] for row in sources], np.int64)
-    by_turn = np.resize(np.array(weights, float), len(sizes))
-    targets = share_out(total_share * sizes.sum(), by_turn, most_repeats * sizes)
-    blocks = -(-sizes // block_words)
-    taken = np.round(targets * blocks / np.maximum(sizes, 1)).astype(np.int64)
+    words = np.array([row["size"] for row in sources], np.int64)
+    by_turn = np.resize(np.array(weights, float), len(words))
+    targets = share_out(total_share * words.sum(), by_turn, most_repeats * words)
+    blocks = -(-words // block_words)
+    taken = np.round(targets * blocks / np.maximum(words, 1)).astype(np.int64)
 
     kind = dict(documents.dtypes)[source_column]
     shares = spark.createDataFrame(
@@ -208,4 +213,5 @@ def mix_sources(
             *[F.col("carried")[c].alias(c) for c in carry], "n_words", F.col("text").alias(text_column),
         )
     )
-    return Mix(shares.drop("number"), pieces)
+    sizes = sizes.select(F.col("id").alias(id_column), F.col("of").alias(source_column), "size")
+    return Mix(sizes, shares.drop("number"), pieces)

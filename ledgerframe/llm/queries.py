@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm.chat import render_chats
 from ledgerframe.llm.hilbert import hilbert_shards
-from ledgerframe.llm.mixing import mix_sources, word_count
+from ledgerframe.llm.mixing import mix_sources
 from ledgerframe.llm.piece_encoding import decoded, encode_documents
 from ledgerframe.llm.simhash import simhash_groups
 from ledgerframe.llm.token_counts import token_count
@@ -54,13 +54,11 @@ def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document a mix with source weights 5, 2 and 1 takes."""
-    documents = read(spark, base, "documents")
-    mix = mix_sources(documents, block_words=MIX_BLOCK_WORDS)
+    mix = mix_sources(read(spark, base, "documents"), block_words=MIX_BLOCK_WORDS)
     taken = mix.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     shares = mix.shares.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
     return (
-        sized.join(taken, "doc_id", "left")
+        mix.sizes.join(taken, "doc_id", "left")
         .join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("of")))
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
     )
