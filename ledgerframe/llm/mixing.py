@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerframe.llm.batches import bound_batches
+
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS_PER_ROW = 65_536
 PIECE = "array<struct<block: long, n_words: long, text: string>>"
@@ -148,6 +150,7 @@ def mix_sources(
     out in one place.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     rows_per_bucket = 10_000
     n_buckets = max(64, documents.count() // rows_per_bucket)
     laid = documents.select(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerframe.llm.batches import bound_batches
 from ledgerframe.llm.piece_model import BYTE, SPACE, build, parse, splits_at_spaces
 
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WORD_START = re.compile(f"[^{SPACE}]{SPACE}")
-KNOWN_SEGMENTS = 500_000
-GROUP_CHARS = 2_000_000
+KNOWN_SEGMENTS = 150_000
+GROUP_CHARS = 250_000
+WORDS_AT_ONCE = 2_000
 
 
 class PieceCodec:
@@ -51,7 +54,7 @@ class PieceCodec:
         for group in self._groups(texts):
             self._learn(set(chain.from_iterable(segments for _, segments in group)))
             for i, segments in group:
-                encoded[i] += map(self.known.__getitem__, segments)
+                encoded[i].append(b"".join(map(self.known.__getitem__, segments)))
         return [np.frombuffer(b"".join(ids), np.int32) for ids in encoded]
 
     def _normal(self, text: str) -> str:
@@ -78,8 +81,9 @@ class PieceCodec:
         if len(self.known) > KNOWN_SEGMENTS:
             self.known.clear()
         new = [segment for segment in segments if segment not in self.known]
-        for segment, encoding in zip(new, self.words.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[segment] = array("i", encoding.ids).tobytes()
+        for part in batched(new, WORDS_AT_ONCE):
+            for segment, encoding in zip(part, self.words.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[segment] = array("i", encoding.ids).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The normalised text that ids stand for."""
@@ -89,6 +93,8 @@ class PieceCodec:
 
 @lru_cache(maxsize=1)
 def _codec(data: bytes) -> PieceCodec:
+    # Spark names the cores of a task in OMP_NUM_THREADS; the library's threads keep to them too.
+    os.environ.setdefault("RAYON_NUM_THREADS", os.environ.get("OMP_NUM_THREADS", "0"))
     return PieceCodec(data)
 
 
@@ -118,10 +124,14 @@ def encode_documents(
     repeated rows are encoded like others, and an empty table stays empty.
     """
     check_parity(model)
+    bound_batches(documents.sparkSession)
 
     @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_codec(model).encode(texts.fillna("").tolist()), index=texts.index, dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = _codec(model)
+        for texts in batches:
+            yield pd.Series(codec.encode(texts.fillna("").tolist()), dtype=object)
+        codec.known.clear()  # the worker may serve other jobs next
 
     return documents.withColumn(ids_column, encode(F.col(text_column)))
 

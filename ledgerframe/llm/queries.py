@@ -18,7 +18,7 @@ from ledgerframe.llm.hilbert import hilbert_shards
 from ledgerframe.llm.mixing import mix_sources
 from ledgerframe.llm.piece_encoding import decoded, encode_documents
 from ledgerframe.llm.simhash import simhash_groups
-from ledgerframe.llm.token_counts import token_count
+from ledgerframe.llm.token_counts import count_tokens
 from ledgerframe.llm.topk_search import top_k_products
 from ledgerframe.llm.toxicity import ToxicityModel, fit_toxicity
 from ledgerframe.llm.url_rules import judge_urls
@@ -125,11 +125,11 @@ def chat_texts(spark: SparkSession, base: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Byte-level BPE tokens of every document, and whether they exceed 512."""
-    counted = read(spark, base, "documents").select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        token_count(F.col("text"), vocabulary(BYTE_BPE).decode()).alias("n_tokens"),
+    counted = count_tokens(read(spark, base, "documents").select("doc_id", "text"), vocabulary(BYTE_BPE).decode())
+    return counted.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
-    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:

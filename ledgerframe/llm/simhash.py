@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.batches import bound_batches
 from ledgerframe.llm.components import connected_components
 
 CHUNK_WORDS = 100_000
@@ -83,6 +84,8 @@ def simhash_groups(
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2: index lists grow with it")
 
+    bound_batches(documents.sparkSession)
+
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         found = [fingerprint(text.encode(), shingle_words) if text else 0 for text in texts]

@@ -9,23 +9,25 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerframe.llm.batches import bound_batches
+
 # The split pattern of byte-level BPE tokenizers; \p{White_Space} is what they take as white space.
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-KNOWN_WORDS = 500_000
-GROUP_WORDS = 300_000
+KNOWN_WORDS = 200_000
+GROUP_WORDS = 100_000
+TEXTS = 64
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -56,7 +58,7 @@ class TokenCounter:
         """Tokens of each text; strings of added tokens inside a text count as one each."""
         counts = np.zeros(len(texts), np.int64)
         words = self._words(texts, counts)
-        while group := list(islice(words, 4096)):
+        while group := list(islice(words, TEXTS)):
             self._merge(set(chain.from_iterable(found for _, found in group)))
             for i, found in group:
                 counts[i] += sum(map(self.known.__getitem__, found))
@@ -82,21 +84,23 @@ class TokenCounter:
         self.known.update(zip(new, map(len, found)))
 
 
-@lru_cache(maxsize=1)
-def _counter(definition: str, whole: frozenset[str]) -> TokenCounter:
-    return TokenCounter(definition, whole)
-
-
-def token_count(text: Column, definition: str) -> Column:
-    """Number of tokens of whole texts, without begin, end, truncation or padding.
+def count_tokens(
+    documents: DataFrame, definition: str, *, text_column: str = "text", count_column: str = "n_tokens"
+) -> DataFrame:
+    """Add the number of tokens of whole texts, without begin, end, truncation or padding.
 
     ``definition`` is the content of a ``tokenizers`` JSON file, read where the
-    job starts and sent along. Null and empty texts have no tokens.
+    job starts and sent along. Null and empty texts have no tokens. Existing
+    columns stay, but for one named like the result; repeated rows are counted
+    like others, and an empty table stays empty.
     """
     whole = whole_tokens(Tokenizer.from_str(definition))
+    bound_batches(documents.sparkSession)
 
     @F.pandas_udf("long")
-    def counted(texts: pd.Series) -> pd.Series:
-        return pd.Series(_counter(definition, whole).count(texts.fillna("").tolist()))
+    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        counter = TokenCounter(definition, whole)
+        for texts in batches:
+            yield pd.Series(counter.count(texts.fillna("").tolist()))
 
-    return counted(text)
+    return documents.withColumn(count_column, counted(F.col(text_column)))

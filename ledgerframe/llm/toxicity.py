@@ -23,6 +23,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.batches import bound_batches
+
 INSULTS = (
     "bastard", "clown", "coward", "creep", "disgusting", "dumbass", "filthy", "freak", "garbage", "idiot",
     "imbecile", "jerk", "loser", "lunatic", "moron", "pathetic", "pervert", "scum", "stupid", "trash",
@@ -131,6 +133,7 @@ class ToxicityModel:
 
     def score(self, documents: DataFrame, text_column: str = "text", score_column: str = "score") -> DataFrame:
         """Add the probability that a text is toxic; null and empty texts get one too."""
+        bound_batches(documents.sparkSession)
         if self.trees is None:
             return documents.withColumn(score_column, F.lit(self.constant))
         rows = documents.select(

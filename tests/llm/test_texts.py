@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgerframe.llm import queries
 from ledgerframe.llm.piece_encoding import PieceCodec, check_parity, decoded, encode_documents
-from ledgerframe.llm.token_counts import TokenCounter, token_count, whole_tokens
+from ledgerframe.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from ledgerframe.llm.toxicity import features, fit_toxicity, parts
 
 # Made-up texts with odd spacing, rare characters and strings of special tokens.
@@ -61,7 +61,8 @@ def test_token_counts_equal_the_library(spark, byte_bpe, monkeypatch):
     found, want = counter.count(texts).tolist(), [len(e) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [t[:40] for t, a, b in zip(texts, found, want) if a != b] == []
     table = spark.createDataFrame([(None,), ("a b",)], "text string")
-    assert [r[0] for r in table.select(token_count(F.col("text"), byte_bpe)).collect()] == [0, 2]
+    assert [r.n_tokens for r in count_tokens(table, byte_bpe).collect()] == [0, 2]
+    assert count_tokens(table.limit(0), byte_bpe).count() == 0
 
 
 def test_texts_are_measured_in_parts_without_loss(monkeypatch):
