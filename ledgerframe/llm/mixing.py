@@ -210,7 +210,7 @@ def mix_sources(
         .join(offsets, F.col("of").eqNullSafe(F.col("offset_of")) & (F.col("bucket") == F.col("offset_bucket")))
         .select("id", "of", "carried", "number", F.explode(parts("whole", "size", F.col("offset") + F.col("inside"))).alias("piece"))
         .select("id", "of", "carried", "number", "piece.*")
-        .join(slots, ["number", "block"])
+        .join(slots.hint("merge"), ["number", "block"])  # slots compress well, so Spark would take them for small
         .select(
             "shard", "position", F.col("id").alias(id_column), F.col("of").alias(source_column),
             *[F.col("carried")[c].alias(c) for c in carry], "n_words", F.col("text").alias(text_column),

@@ -58,7 +58,7 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     taken = mix.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     shares = mix.shares.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
     return (
-        mix.sizes.join(taken, "doc_id", "left")
+        mix.sizes.join(taken.hint("merge"), "doc_id", "left")
         .join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("of")))
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
     )
