@@ -51,7 +51,8 @@ class TokenCounter:
         if not plain or splitter["add_prefix_space"] or odd:
             raise ValueError("only byte-level BPE tokenizers with the usual split pattern can be counted")
         self.tokenizer, self.whole = Tokenizer.from_str(definition), whole
-        self.added = regex.compile("|".join(regex.escape(token["content"]) for token in added) or r"(?!)")
+        specials = sorted((token["content"] for token in added), key=len, reverse=True)  # the longest one counts
+        self.added = regex.compile("|".join(map(regex.escape, specials)) or r"(?!)")
         self.known = dict.fromkeys(whole, 1)
 
     def count(self, texts: list[str]) -> np.ndarray:
