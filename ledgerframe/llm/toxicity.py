@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from math import log1p
 
 import pandas as pd
@@ -35,7 +36,7 @@ SECOND_PERSON = frozenset(
     "ti tú tus usted ustedes vosotros vuestro vuestra".split()
 )
 NEAR_WORDS = 5
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 13)  # short ones meet inflected forms, long ones words with a harmless beginning
 PART_CHARS = 1_000_000
 
 WORDS, BLANK = re.compile(r"\w+"), re.compile(r"\s")
@@ -59,14 +60,20 @@ def stems(word: str) -> tuple[str, ...]:
     return tuple(word[:n] for n in STEM_LENGTHS if len(word) >= n)
 
 
+@lru_cache(maxsize=4)
+def _heads(lexicon: frozenset[str]) -> frozenset[str]:
+    """The shortest beginnings of what a lexicon holds; most words have none of them."""
+    return frozenset(stem[: STEM_LENGTHS[0]] for stem in lexicon)
+
+
 def features(text: str | None, lexicon: frozenset[str]) -> list[float]:
     """The numbers that the trees judge a text by; all zero for a null or empty text."""
-    heads = {stem[: STEM_LENGTHS[0]] for stem in lexicon}
+    heads = _heads(lexicon)
     n_words = hits = near = capitals = shouted = marks = stress = masked = 0
     for part in parts(text or ""):
         words = WORDS.findall(part.lower())
         n_words += len(words)
-        found = [i for i, w in enumerate(words) if w[:4] in heads and not lexicon.isdisjoint(stems(w))]
+        found = [i for i, w in enumerate(words) if w[: STEM_LENGTHS[0]] in heads and not lexicon.isdisjoint(stems(w))]
         hits += len(found)
         near += sum(
             not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR_WORDS) : i + NEAR_WORDS + 1]) for i in found
