@@ -28,23 +28,27 @@ FOUND = "query_id long, vec_id long, score long"
 
 
 class BoxTree:
-    """Vectors in a KD-tree: median splits of the widest side, tight boxes, rows in the leaves."""
+    """Vectors in a KD-tree: median splits of the widest side, tight boxes, each leaf a run of rows."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
-        self.ids, self.rows = ids, rows
         self.low, self.high, self.below = [], [], []
-        self._grow(np.arange(len(ids)))
+        order = np.arange(len(ids))
+        self._grow(rows, order, 0, len(ids))
+        self.ids, self.rows = ids[order], rows[order]
         self.low, self.high = np.array(self.low).T, np.array(self.high).T
 
-    def _grow(self, members: np.ndarray) -> int:
-        node, rows = len(self.below), self.rows[members]
-        low, high = rows.min(axis=0), rows.max(axis=0)
+    def _grow(self, rows: np.ndarray, order: np.ndarray, start: int, end: int) -> int:
+        """Add the box of a run of ``order`` and those below it, sorting the run on the way."""
+        node, members = len(self.below), order[start:end]
+        held = rows[members]
+        low, high = held.min(axis=0), held.max(axis=0)
         self.low.append(low)
         self.high.append(high)
-        self.below.append(members)
+        self.below.append(slice(start, end))
         if len(members) > LEAF_ROWS and (high > low).any():
-            order, half = np.argsort(rows[:, (high - low).argmax()], kind="stable"), len(members) // 2
-            self.below[node] = (self._grow(members[order[:half]]), self._grow(members[order[half:]]))
+            order[start:end] = members[np.argsort(held[:, (high - low).argmax()], kind="stable")]
+            half = (start + end) // 2
+            self.below[node] = (self._grow(rows, order, start, half), self._grow(rows, order, half, end))
         return node
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
