@@ -199,7 +199,7 @@ def mix_sources(
     offsets = offsets.join(F.broadcast(shares), F.col("of").eqNullSafe(F.col("source"))).select(
         "number", F.col("of").alias("offset_of"), F.col("bucket").alias("offset_bucket"), "offset"
     )
-    inside = Window.partitionBy("of", "bucket").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("of", "bucket").orderBy("order", "id", "size", "whole").rowsBetween(Window.unboundedPreceding, -1)
 
     @F.pandas_udf(PIECE)
     def parts(texts: pd.Series, sizes: pd.Series, starts: pd.Series) -> pd.Series:
