@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerframe.llm.vector_join import is_finite_vector
+from ledgerframe.llm.whole_vectors import as_longs, exact_pair, first_best, on_grid
 
 LEAF_ROWS = 512
-LARGEST_COMPONENT = 2.0**24
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -68,17 +68,13 @@ class BoxTree:
             good = (products >= least) & (self.ids[below] != own)
             ids, scores = np.append(ids, self.ids[below][good]), np.append(scores, products[good])
             if len(ids) > k:
-                best = np.lexsort((ids, -scores))[:k]
+                best = first_best(ids, scores, k)
                 ids, scores = ids[best], scores[best]
             if len(ids) == k:
                 least = max(least, scores.min())
         return ids, scores
 
 
-def _grid(vectors: pd.Series, scale: int) -> np.ndarray:
-    return np.floor(np.stack(vectors.to_numpy()).astype(np.float64) * scale)
-
-
 def _search_shard(k: int, scale: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Search the tree of a shard's stored rows for all its queries."""
 
@@ -86,10 +82,11 @@ def _search_shard(k: int, scale: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         stored, queries = shard[shard["stored"]], shard[shard["asks"]]
         found = []
         if len(stored) and len(queries):
-            tree, rows = BoxTree(stored["id"].to_numpy(), _grid(stored["vector"], scale)), _grid(queries["vector"], scale)
+            held, rows = exact_pair(on_grid(stored["vector"], scale), on_grid(queries["vector"], scale))
+            tree = BoxTree(stored["id"].to_numpy(), held)
             for own, query, bounds, least in zip(queries["id"], rows, tree.bounds(rows), queries["least"]):
                 ids, scores = tree.search(own, query, bounds, k, least)
-                found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores.astype(np.int64)}))
+                found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": as_longs(scores)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     return search
@@ -116,16 +113,14 @@ def top_k_products(
     Vectors take no part if they or their id are null, if they are empty, or if
     a component is null or not finite. Vectors of different lengths are not
     compared. Of rows that repeat an id, the least vector counts. An empty
-    table gives an empty result. Components beyond 2**24 after scaling raise an
-    error, as scores could no longer be exact.
+    table gives an empty result. Scores beyond 64 bits are returned as the
+    nearest whole number that fits.
     """
     table = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     table = table.where(F.col("id").isNotNull() & is_finite_vector(F.col("vector")))
     table = table.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("size", F.size("vector"))
     table = table.checkpoint()
-    count, largest = table.agg(F.count(F.lit(1)), F.max(F.array_max(F.transform("vector", F.abs)))).first()
-    if count and largest * scale > LARGEST_COMPONENT:
-        raise ValueError(f"a component is greater than {LARGEST_COMPONENT / scale:g}")
+    count = table.count()
     n_shards, n_blocks = math.ceil(max(1, count) / rows_per_shard), math.ceil(max(1, count) / query_every / queries_per_block)
 
     shard, asks = F.pmod(F.xxhash64("id"), F.lit(n_shards)), F.col("id") % query_every == 0
@@ -139,7 +134,8 @@ def top_k_products(
     queries = (
         table.where(asks)
         .join(kth.where(F.col("n") == k).select(F.col("query_id").alias("id"), "least"), "id", "left")
-        .withColumn("least", F.coalesce(F.col("least").cast("double"), F.lit(-math.inf)))
+        # A little less than the score, so that rounding a large one to a double loses no tie.
+        .withColumn("least", F.coalesce(F.col("least") - F.abs(F.col("least").cast("double")) * 1e-15, F.lit(-math.inf)))
         .withColumn("block", F.pmod(F.xxhash64("id", F.lit("block")), F.lit(n_blocks)))
         .withColumn("home", shard)
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)).cast("array<long>")))
