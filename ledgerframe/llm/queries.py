@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.chat import render_chats
 from ledgerframe.llm.hilbert import hilbert_shards
 from ledgerframe.llm.mixing import mix_sources
+from ledgerframe.llm.passages import remove_repeats
 from ledgerframe.llm.piece_encoding import decoded, encode_documents
 from ledgerframe.llm.simhash import simhash_groups
 from ledgerframe.llm.token_counts import count_tokens
@@ -135,3 +136,9 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     return judge_urls(read(spark, base, "pages"), URL_RULES)
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 20 words or more, and a digest of the rest."""
+    rest = remove_repeats(read(spark, base, "documents"), window=20)
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
