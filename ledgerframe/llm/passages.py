@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from ledgerframe.session import run_folder
+
 GROUP_WORDS = 6
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -174,6 +176,12 @@ def _later(passages: DataFrame, of: Sequence[str]) -> tuple[DataFrame, DataFrame
     return firsts, others.select("id", "twin", "start", "n")
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """The same rows, read back from compressed files in the shared folder."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def remove_repeats(
     documents: DataFrame,
     *,
@@ -194,16 +202,18 @@ def remove_repeats(
     equal in both count as one document and get the same result. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    docs = documents.select(
-        F.col(id_column).alias("id"), F.xxhash64(text_column).alias("twin"), F.col(text_column).alias("text")
-    )
+    folder = run_folder(documents.sparkSession, "passages")
+    docs = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # Where ids repeat, a hash of the text tells the rows apart; it costs space wherever passages are moved.
+    unique = docs.groupBy("id").count().where("count > 1").isEmpty()
+    docs = docs.select("id", (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("twin"), "text")
     kind = docs.schema["id"].dataType.simpleString()
     span = f"id {kind}, twin long, start int, n int"
     found = docs.mapInArrow(_find_runs(window), f"{span}, anchor long, whole long")
 
     # Passages whose anchor is found once can't repeat. The others are few, and written once.
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    passages = found.join(shared, "anchor", "left_semi").checkpoint()
+    passages = _written(found.join(shared, "anchor", "left_semi"), f"{folder}/passages")
     firsts, copies = _later(passages, ["anchor", "whole"])
     kinds = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     asks = firsts.join(kinds, "anchor").select("first.*", "anchor", (F.col("kinds") > passages_per_shard).alias("crowded"))
@@ -212,10 +222,8 @@ def remove_repeats(
     def of_document(rows: DataFrame) -> Column:
         return docs["id"].eqNullSafe(rows["id"]) & (docs["twin"] == rows["twin"])
 
-    cut = (
-        docs.join(asked, of_document(asked)).select(docs["id"], docs["twin"], "text", "asks")
-        .mapInPandas(_cut(window), f"{span}, anchor long, words binary").checkpoint()
-    )
+    asking = docs.join(asked, of_document(asked)).select(docs["id"], docs["twin"], "text", "asks")
+    cut = _written(asking.mapInPandas(_cut(window), f"{span}, anchor long, words binary"), f"{folder}/cut")
     _, windows = _later(cut.where("words IS NULL").drop("words"), ["anchor"])
     mixed = cut.where("words IS NOT NULL")
     n_shards = max(1, mixed.count() // passages_per_shard)
