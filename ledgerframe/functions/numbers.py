@@ -30,3 +30,13 @@ def round_ratio_half_away(num, den, places: int) -> Column:
     magnitude = ((top - F.pmod(top, bottom)) / bottom).cast("long")
     rounded = magnitude * F.signum(n).cast("long") * F.signum(d).cast("long")
     return F.when(d != 0, rounded.cast("double") / scale)
+
+
+def in_cents(amount) -> Column:
+    """An amount of money as a whole number of cents, which adds up without rounding errors."""
+    return F.round(_col(amount) * 100).cast("long")
+
+
+def from_cents(cents) -> Column:
+    """A whole number of cents as an amount of money."""
+    return _col(cents) / 100.0

@@ -21,23 +21,20 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.filter((F.col("rows") > 1) | null_key)
 
 
-def foreign_key_violations(
-    df: DataFrame,
-    cols: Sequence[str | Column],
-    parent: DataFrame,
-    parent_cols: Sequence[str | Column],
-) -> DataFrame:
-    """Rows whose non-NULL reference matches no parent row (a left anti join)."""
-    child_keys = [F.col(c) if isinstance(c, str) else c for c in cols]
-    parent_keys = [F.col(c) if isinstance(c, str) else c for c in parent_cols]
-    keyed = df
-    not_null = F.lit(True)
-    for i, k in enumerate(child_keys):
-        keyed = keyed.withColumn(f"_fk{i}", k)
-        not_null = not_null & F.col(f"_fk{i}").isNotNull()
-    parents = parent.select(*[k.alias(f"_fk{i}") for i, k in enumerate(parent_keys)])
-    on = [f"_fk{i}" for i in range(len(child_keys))]
-    return keyed.filter(not_null).join(parents, on, "left_anti").drop(*on)
+def failing_references(df: DataFrame, parents: Mapping[str, DataFrame], name: str = "failing") -> DataFrame:
+    """Add ``name``: the columns of each row whose reference is not NULL and matches no parent.
+
+    ``parents`` gives, for each column to check, a DataFrame whose only column
+    holds the values it may have.
+    """
+    checked = df
+    for i, (column, parent) in enumerate(parents.items()):
+        known = parent.toDF(f"_parent{i}").distinct()
+        checked = checked.join(known, F.col(column) == F.col(f"_parent{i}"), "left")
+    missing = [
+        F.when(F.col(column).isNotNull() & F.col(f"_parent{i}").isNull(), F.lit(column)) for i, column in enumerate(parents)
+    ]
+    return checked.select(*df.columns, F.array_compact(F.array(*missing)).alias(name))
 
 
 def length_violation(lengths: Mapping[str, int]) -> Column:
@@ -48,12 +45,6 @@ def length_violation(lengths: Mapping[str, int]) -> Column:
     return cond
 
 
-def split_by_lengths(df: DataFrame, lengths: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
-    """(rows that fit, rows set aside) for the declared text lengths."""
-    bad = length_violation(lengths)
-    return df.filter(~bad), df.filter(bad)
-
-
 def ensure_none(violations: DataFrame, what: str) -> None:
     """Fail when ``violations`` has a row; stops reading at the first one."""
     if not violations.isEmpty():

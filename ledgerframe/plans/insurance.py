@@ -27,6 +27,7 @@ from ledgerframe.functions.numbers import safe_divide
 from ledgerframe.functions.text import join_strict, name_key
 from ledgerframe.operators.constraints import (
     ensure_none,
+    failing_references,
     length_violation,
     primary_key_violations,
 )
@@ -885,25 +886,28 @@ def medical_case_rows(reserving_tool: DataFrame) -> DataFrame:
     )
 
 
-def worst_case_reserve(reserving_tool: DataFrame) -> DataFrame:
+def worst_case_reserve(cases: DataFrame, reserving_tool: DataFrame) -> DataFrame:
     """Rows for the medical cases table, with ``accepted``.
 
-    Every worksheet gives ``worst_case_medical_reserve = medical_amount * 2``.
-    Rows are made from the worksheets that their ids refer to, so that
-    reference holds unless an id is NULL; such rows, and those whose claim
-    number is longer than 30 characters, are not accepted.
+    A row is rejected if its id is NULL or no worksheet of ``reserving_tool``
+    has it, or if its claim number is longer than 30 characters.
     """
-    rows = medical_case_rows(reserving_tool)
-    fits = F.col("reserving_tool_id").isNotNull() & ~length_violation(TEXT_LENGTHS["medical_cases"])
-    return rows.withColumn("accepted", fits)
+    checked = failing_references(cases, {"reserving_tool_id": reserving_tool.select("reserving_tool_id")})
+    refers = F.col("reserving_tool_id").isNotNull() & (F.size("failing") == 0)
+    return checked.withColumn("accepted", refers & ~length_violation(TEXT_LENGTHS["medical_cases"])).drop("failing")
 
 
-def _create_medical_cases(spark: SparkSession, reserving_tool: DataFrame, folder: str) -> DataFrame:
-    """Create the empty typed table (version 0) and fill it with the worst cases (version 1);
-    rejected rows are kept beside the accepted ones."""
+def load_medical_cases(cases: DataFrame, reserving_tool: DataFrame, folder: str) -> DataFrame:
+    """Create the empty typed table (version 0) and append the accepted rows (version 1).
+
+    Rejected rows are written to ``rejected`` beside the table's versions.
+    """
+    spark = cases.sparkSession
     table = VersionedTable(spark, folder)
-    table.commit(spark.createDataFrame([], OUTPUT_SCHEMAS["medical_cases"]), 0)
-    return _write_split(worst_case_reserve(reserving_tool), "accepted", table.path(1))
+    created = table.commit(spark.createDataFrame([], OUTPUT_SCHEMAS["medical_cases"]), 0)
+    checked = worst_case_reserve(cases, reserving_tool)
+    checked.where("NOT accepted").drop("accepted").write.parquet(f"{folder}/rejected")
+    return table.commit(created.unionByName(checked.where("accepted").drop("accepted")), 1)
 
 
 def worst_case_reserve_job(spark: SparkSession, base: str) -> DataFrame:
@@ -911,7 +915,7 @@ def worst_case_reserve_job(spark: SparkSession, base: str) -> DataFrame:
     new version below ``spark.checkpoint.dir``.
     """
     t = TableSet(spark, base)
-    return _create_medical_cases(spark, t.reserving_tool, run_folder(spark, "medical_cases"))
+    return load_medical_cases(medical_case_rows(t.reserving_tool), t.reserving_tool, run_folder(spark, "medical_cases"))
 
 
 def best_case_projected(medical_cases: DataFrame) -> DataFrame:
@@ -946,7 +950,7 @@ def best_case_backfill_job(spark: SparkSession, base: str) -> DataFrame:
     """
     t = TableSet(spark, base)
     folder = run_folder(spark, "medical_cases")
-    cases = _create_medical_cases(spark, t.reserving_tool, folder)
+    cases = load_medical_cases(medical_case_rows(t.reserving_tool), t.reserving_tool, folder)
     return VersionedTable(spark, folder).commit(best_case_backfill(cases, t.reserving_tool), 2)
 
 

@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import weekday_name
@@ -131,3 +131,37 @@ def capture_unfollows(
     BatchLog(spark, f"{folder}/unfollows").write(deleted, 0)
     VersionedTable(spark, f"{folder}/follows").commit(kept, 1)
     return BatchLog(spark, f"{folder}/unfollows").read(deleted.schema).select("follower_id", "followee_id")
+
+
+def follow_suggestions(follows: DataFrame, k: int = 10, paths_per_part: int = 1_000_000) -> DataFrame:
+    """Up to ``k`` accounts for each user that the accounts they follow also follow.
+
+    ``shared`` counts the accounts in between; the highest come first, ties by
+    lower id. Users themselves and accounts they follow already are left out, as
+    are follows with a missing id, of oneself, or given twice.
+
+    An account in between gives as many pairs as it has followers times accounts
+    it follows. Where these are very many, its followers are dealt to parts that
+    are paired on their own, so no task gets more than about ``paths_per_part``.
+    """
+    known = follows.select("follower_id", "followee_id").where("follower_id != followee_id").distinct()
+    middle = (
+        known.groupBy(F.col("followee_id").alias("via")).agg(F.count(F.lit(1)).alias("followers"))
+        .join(known.groupBy(F.col("follower_id").alias("via")).agg(F.count(F.lit(1)).alias("follows")), "via")
+        .select("via", F.ceil(F.col("followers") * F.col("follows") / paths_per_part).cast("int").alias("parts"))
+    )
+    part = F.pmod(F.xxhash64("user_id"), F.col("parts")).cast("int")
+    users = known.select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("via")).join(middle, "via")
+    theirs = known.select(F.col("follower_id").alias("via"), F.col("followee_id").alias("suggested_id")).join(middle, "via")
+    paths = users.select("via", "user_id", part.alias("part")).join(
+        theirs.select("via", "suggested_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")), ["via", "part"]
+    )
+    candidates = (
+        paths.where("user_id != suggested_id")
+        .groupBy("user_id", "suggested_id").agg(F.count(F.lit(1)).alias("shared"))
+        .join(known.toDF("user_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
+    )
+    best = Window.partitionBy("user_id").orderBy(F.col("shared").desc(), "suggested_id")
+    return candidates.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+        "user_id", "suggested_id", "shared", "position"
+    )

@@ -49,3 +49,22 @@ def combine_years(frames: dict[str, DataFrame], year_col: str = "school_year") -
 def write_by_year(df: DataFrame, path: str, year_col: str = "school_year") -> None:
     """Write the combined table partitioned by year, so a filter on the year prunes whole folders."""
     df.write.mode("overwrite").partitionBy(year_col).parquet(path)
+
+
+def write_yearly_tables(
+    df: DataFrame, folder: str, title: str, headers: dict[str, str], year_col: str = "school_year"
+) -> dict[str, DataFrame]:
+    """Write each year as a table named ``<title> <year>``, with the given headers, and read it back.
+
+    ``headers`` maps each header, which may hold spaces or symbols, to the
+    column below it. Every table also becomes a temporary view of the same name,
+    so SQL can use it in backquotes.
+    """
+    tables = {}
+    for (year,) in df.select(year_col).distinct().orderBy(year_col).collect():
+        name = f"{title} {year}"
+        headed = df.where(F.col(year_col) == year).select(*[F.col(c).alias(header) for header, c in headers.items()])
+        headed.write.mode("overwrite").parquet(f"{folder}/{name}")
+        tables[year] = df.sparkSession.read.schema(headed.schema).parquet(f"{folder}/{name}")
+        tables[year].createOrReplaceTempView(quoted(name))
+    return tables

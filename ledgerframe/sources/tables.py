@@ -53,6 +53,10 @@ SCHEMAS: dict[str, StructType] = {
         ("claim_log_id", L), ("pk", L), ("field_name", S), ("old_value", S), ("new_value", S),
         ("entry_date", T),
     ),
+    "claimant_log": _schema(
+        ("claimant_log_id", L), ("claimant_id", L), ("field_name", S), ("old_value", S), ("new_value", S),
+        ("entry_date", T),
+    ),
     "reserving_tool": _schema(
         ("reserving_tool_id", L), ("claim_number", S), ("entered_on", T), ("is_published", I),
         ("medical_amount", D), ("td_amount", D), ("pd_amount", D), ("expense_amount", D),

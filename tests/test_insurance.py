@@ -237,7 +237,7 @@ def test_medical_cases(spark):
         {"reserving_tool_id": 3, "claim_number": "K", "entered_on": T0, "medical_amount": None},
         {"reserving_tool_id": 4, "claim_number": "K" * 31, "entered_on": T0, "medical_amount": 1.0},
     ])
-    cases = ins.worst_case_reserve(tool)
+    cases = ins.worst_case_reserve(ins.medical_case_rows(tool), tool)
     accepted, rejected = cases.filter("accepted").drop("accepted"), cases.filter("NOT accepted")
     assert rows(accepted) == [(1, "K", 200.0), (2, "K", 0.0), (3, "K", None)]
     assert [r.reserving_tool_id for r in rejected.collect()] == [4]

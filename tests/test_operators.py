@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators.constraints import (
     ensure_none,
-    foreign_key_violations,
+    failing_references,
     primary_key_violations,
-    split_by_lengths,
 )
 from ledgerframe.operators.dedupe import distinct_by_key
 from ledgerframe.operators.extremes import first_last_pairs, rows_at_extreme, with_group_bounds
@@ -73,20 +72,13 @@ def test_key_checks(spark):
     df = spark.createDataFrame([(1, 10), (1, 11), (2, None), (None, 12)], "k int, ref int")
     assert rows(primary_key_violations(df, ["k"])) == [(1, 2), (None, 1)]
     parent = spark.createDataFrame([(10,)], "ref int")
-    fk = rows(foreign_key_violations(df, ["ref"], parent, ["ref"]), "k", "ref")
-    assert fk == [(1, 11), (None, 12)]
+    fk = rows(failing_references(df, {"ref": parent, "k": parent}))
+    assert fk == [(1, 10, ["k"]), (1, 11, ["ref", "k"]), (2, None, ["k"]), (None, 12, ["ref"])]
     with pytest.raises(ValueError):
         ensure_none(primary_key_violations(df, ["k"]), "pk")
     ensure_none(primary_key_violations(parent, ["ref"]), "pk")
 
 
-def test_split_by_lengths(spark):
-    df = spark.createDataFrame([("abc",), ("abcdef",), (None,)], "s string")
-    ok, bad = split_by_lengths(df, {"s": 4})
-    assert sorted(r.s or "" for r in ok.collect()) == ["", "abc"]
-    assert [r.s for r in bad.collect()] == ["abcdef"]
-
-
 def test_rows_at_extreme_keeps_ties_and_ignores_null_times(spark):
     df = spark.createDataFrame(
         [
