@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerframe.llm.batches import bound_batches
-from ledgerframe.llm.piece_model import BYTE, SPACE, build, parse, splits_at_spaces
+from ledgerframe.llm.piece_model import BYTE, SPACE, UNIGRAM, build, parse, splits_at_spaces
 
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WORD_START = re.compile(f"[^{SPACE}]{SPACE}")
@@ -98,18 +98,30 @@ def _codec(data: bytes) -> PieceCodec:
     return PieceCodec(data)
 
 
+def equally_good(ids: list[int], others: list[int], scores: list[float]) -> bool:
+    """Whether two encodings have the same total score, but for rounding to single precision."""
+    totals = [sum(scores[i] for i in side) for side in (ids, others)]
+    return abs(totals[0] - totals[1]) <= 1e-5 * max(1.0, *map(abs, totals))
+
+
 def check_parity(data: bytes) -> None:
     """Raise unless the rebuilt tokenizer encodes as SentencePiece does.
 
     The texts compared are made of all pieces of the vocabulary, in several
-    orders and spacings, with rare and unknown characters between them.
+    orders and spacings, with rare and unknown characters between them. Of
+    encodings with the same total score, a unigram model may choose either:
+    SentencePiece's choice there depends on how sums round over the whole text.
     """
-    pieces = [text.replace(SPACE, " ") for text, *_ in parse(data).pieces]
+    model = parse(data)
+    scores = [score for _, score, _ in model.pieces]
+    pieces = [text.replace(SPACE, " ") for text, *_ in model.pieces]
     joined = [between.join(pieces[i::499]) for between in ("", " ", "  \n", "é世\U0001f600") for i in range(499)]
     theirs = sentencepiece.SentencePieceProcessor(model_proto=data)
-    texts = ["", " ", "\t", *joined]
-    for text, ids in zip(texts, _codec(data).encode(texts)):
-        if theirs.encode(text) != ids.tolist():
+    texts, codec = ["", " ", "\t", *joined], _codec(data)
+    for text, ids in zip(texts, codec.encode(texts)):
+        wanted, ids = theirs.encode(text), ids.tolist()
+        tie = model.kind == UNIGRAM and codec.decode(ids) == codec.decode(wanted) and equally_good(ids, wanted, scores)
+        if wanted != ids and not tie:
             raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
 
 

@@ -15,6 +15,9 @@ from dataclasses import dataclass, field
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 SPACE = "▁"
+# Pieces that no text may match begin with this character, which is reserved and stands in no text.
+HIDDEN = "\uffff"
+NEVER = -1e6
 # Values of the model file's enumerations.
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -114,13 +117,24 @@ def splits_at_spaces(model: PieceModel) -> bool:
     return all(SPACE not in text.lstrip(SPACE) for text, _, kind in model.pieces if kind == NORMAL)
 
 
+def _unigram(model: PieceModel) -> models.Unigram:
+    """The pieces with their scores, such that a text matches only pieces that stand for text.
+
+    Byte pieces must keep their names, so that unknown characters fall back to
+    them; a score below all others keeps them from matching a text like ``<0x41>``.
+    """
+    vocabulary = [
+        (HIDDEN + text, 0.0) if kind in (UNKNOWN, CONTROL, UNUSED) else (text, NEVER if kind == BYTE else score)
+        for text, score, kind in model.pieces
+    ]
+    return models.Unigram(vocabulary, model.unknown_id(), model.byte_fallback)
+
+
 def build(model: PieceModel) -> Tokenizer:
     """The equivalent tokenizer; it adds no begin or end token."""
     ids = {text: i for i, (text, _, _) in enumerate(model.pieces)}
     if model.kind == UNIGRAM:
-        core = models.Unigram(
-            [(text, score) for text, score, _ in model.pieces], model.unknown_id(), model.byte_fallback
-        )
+        core = _unigram(model)
     else:
         core = models.BPE(
             ids, _merges(model), unk_token=model.pieces[model.unknown_id()][0],

@@ -56,12 +56,13 @@ def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document a mix with source weights 5, 2 and 1 takes."""
     mix = mix_sources(read(spark, base, "documents"), block_words=MIX_BLOCK_WORDS)
-    taken = mix.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    shares = mix.shares.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
+    taken = mix.pieces.groupBy("number", "start").agg(F.sum("n_words").alias("taken"))
+    shares = mix.shares.select("number", F.col("size").alias("source_size"), "target")
+    words = F.when(F.col("size") > 0, F.col("taken"))
     return (
-        mix.sizes.join(taken.hint("merge"), "doc_id", "left")
-        .join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("of")))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+        mix.documents.join(taken.hint("merge"), ["number", "start"], "left")
+        .join(shares, "number")
+        .select("doc_id", "size", "source_size", "target", F.coalesce(words, F.lit(0)).alias("taken"), "source")
     )
 
 
