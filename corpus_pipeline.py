@@ -39,8 +39,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The parts of documents that the mix takes, as often as it takes them."""
-    pieces = mix_sources(docs, carry=["lang"]).pieces
+    """The parts of documents that the mix takes, as often as it takes them.
+
+    They come in the order that the mix has drawn: shard by shard, each shuffled.
+    """
+    pieces = mix_sources(docs, carry=["lang"]).pieces.orderBy("shard", "position", "number", "start")
     return pieces.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 

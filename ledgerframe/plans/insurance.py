@@ -629,16 +629,28 @@ def examiner_caseload_by_month(claim_log: DataFrame) -> DataFrame:
     first_month = F.trunc("assigned_date", "month")
     # An assignment that ended in a month was no longer held at that month's end.
     last_month = F.coalesce(F.add_months(F.trunc("ended_date", "month"), -1), last)
-    return (
-        history.filter(F.col("examiner").isNotNull() & (first_month <= last_month))
-        .select(
-            F.upper(F.rtrim("examiner")).alias("examiner"), "claim_id",
-            F.explode(F.sequence(first_month, last_month, F.expr("interval 1 month"))).alias("month"),
-        )
-        .distinct()
-        .groupBy("examiner", "month")
-        .agg(F.count(F.lit(1)).alias("claims"))
-    )
+    month = F.expr("interval 1 month")
+    spans = history.filter(F.col("examiner").isNotNull() & (first_month <= last_month)).select(
+        F.upper(F.rtrim("examiner")).alias("examiner"), "claim_id", first_month.alias("first"), last_month.alias("last")
+    )
+    # An examiner may get a claim back: of each span only the months beyond all earlier ones count.
+    earlier = Window.partitionBy("examiner", "claim_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    first_new = F.greatest("first", F.add_months(F.max("last").over(earlier), 1))
+    held = spans.select("examiner", first_new.alias("first"), "last").where("first <= last")
+    # The number held changes only where a span begins or has ended.
+    changes = held.select(
+        "examiner",
+        F.explode(F.array(
+            F.struct(F.col("first").alias("month"), F.lit(1).alias("change")),
+            F.struct(F.add_months("last", 1).alias("month"), F.lit(-1).alias("change")),
+        )).alias("at"),
+    ).groupBy("examiner", "at.month").agg(F.sum("at.change").alias("change"))
+    in_order = Window.partitionBy("examiner").orderBy("month")
+    steps = changes.select(
+        "examiner", "month", F.sum("change").over(in_order).alias("claims"), F.lead("month").over(in_order).alias("until")
+    )
+    months = F.explode(F.sequence("month", F.add_months("until", -1), month))
+    return steps.where("claims > 0").select("examiner", months.alias("month"), "claims")
 
 
 def examiner_caseload_by_month_job(spark: SparkSession, base: str) -> DataFrame:
