@@ -41,3 +41,10 @@ def calendar_days(start, end) -> Column:
 def weekday_name(c) -> Column:
     """Full English weekday name (``'Monday'`` ... ``'Sunday'``), NULL stays NULL."""
     return F.date_format(_col(c).cast("date"), "EEEE")
+
+
+def clock_micros(c) -> Column:
+    """Microseconds on the clock since 1970-01-01, whatever the session's time zone; every day has 24 hours."""
+    t = _col(c)
+    seconds = F.unix_date(t.cast("date")) * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return (seconds.cast("long") * 1_000_000 + F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
