@@ -28,6 +28,7 @@ from ledgerframe.session import run_folder
 
 GROUP_WORDS = 6
 FACTOR = 0x9E3779B97F4A7C15
+COMMON_SHARE = 10_000
 
 
 class SuffixAutomaton:
@@ -168,11 +169,29 @@ def _judge(window: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return judge
 
 
-def _later(passages: DataFrame, of: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def join_counted(rows: DataFrame, counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``value`` to the rows whose keys are in ``counted``, which has it and ``count``, the rows of each key.
+
+    Keys that hold more than a ``COMMON_SHARE``-th of all rows are sent to every
+    task, as there can't be more than that many of them. Rows of the others are
+    dealt by key, and those already served by their place, so no task gets all
+    rows of a common key.
+    """
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    common = F.col("count") * COMMON_SHARE > total
+    served = F.broadcast(counted.where(common).select(*keys, F.struct(value).alias("_common")))
+    dealt = counted.where(~common).select(*keys, F.struct(value).alias("_dealt"), F.xxhash64(*keys).alias("_task"))
+    task = F.when(F.col("_common").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64("id", "start"))
+    joined = rows.join(served, list(keys), "left").withColumn("_task", task).join(dealt, ["_task", *keys], "left")
+    found = F.coalesce("_common", "_dealt")
+    return joined.where(found.isNotNull()).select(*rows.columns, found[value].alias(value))
+
+
+def _later(passages: DataFrame, of: Sequence[str], path: str) -> tuple[DataFrame, DataFrame]:
     """(the first of all equal passages, with their place; the others)."""
     place = F.struct("id", "twin", "start", "n")
-    firsts = passages.groupBy(*of).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-    others = passages.join(firsts.where("copies > 1"), list(of)).where(place > F.col("first"))
+    firsts = _written(passages.groupBy(*of).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("count")), path)
+    others = join_counted(passages, firsts.where("count > 1"), of, "first").where(place > F.col("first"))
     return firsts, others.select("id", "twin", "start", "n")
 
 
@@ -212,9 +231,10 @@ def remove_repeats(
     found = docs.mapInArrow(_find_runs(window), f"{span}, anchor long, whole long")
 
     # Passages whose anchor is found once can't repeat. The others are few, and written once.
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    passages = _written(found.join(shared, "anchor", "left_semi"), f"{folder}/passages")
-    firsts, copies = _later(passages, ["anchor", "whole"])
+    shared = found.groupBy("anchor").count().where("count > 1").withColumn("shared", F.lit(True))
+    shared = _written(shared, f"{folder}/anchors")
+    passages = _written(join_counted(found, shared, ["anchor"], "shared").drop("shared"), f"{folder}/passages")
+    firsts, copies = _later(passages, ["anchor", "whole"], f"{folder}/firsts")
     kinds = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     asks = firsts.join(kinds, "anchor").select("first.*", "anchor", (F.col("kinds") > passages_per_shard).alias("crowded"))
     asked = asks.groupBy("id", "twin").agg(F.collect_list(F.struct("start", "n", "anchor", "crowded")).alias("asks"))
@@ -224,7 +244,7 @@ def remove_repeats(
 
     asking = docs.join(asked, of_document(asked)).select(docs["id"], docs["twin"], "text", "asks")
     cut = _written(asking.mapInPandas(_cut(window), f"{span}, anchor long, words binary"), f"{folder}/cut")
-    _, windows = _later(cut.where("words IS NULL").drop("words"), ["anchor"])
+    _, windows = _later(cut.where("words IS NULL").drop("words"), ["anchor"], f"{folder}/windows")
     mixed = cut.where("words IS NOT NULL")
     n_shards = max(1, mixed.count() // passages_per_shard)
     partly = mixed.groupBy(F.pmod("anchor", F.lit(n_shards)).alias("shard")).applyInPandas(_judge(window), span)

@@ -132,7 +132,7 @@ def encode_documents(
 
     ``model`` is the content of a SentencePiece model file, read where the
     job starts and sent along, so executors need no file. Null and empty texts
-    have no ids. Existing columns stay, but for one named like the result;
+    have no ids, and very long ones are encoded whole, in parts. Existing columns stay, but for one named like the result;
     repeated rows are encoded like others, and an empty table stays empty.
     """
     check_parity(model)

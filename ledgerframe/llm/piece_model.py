@@ -121,7 +121,8 @@ def _unigram(model: PieceModel) -> models.Unigram:
     """The pieces with their scores, such that a text matches only pieces that stand for text.
 
     Byte pieces must keep their names, so that unknown characters fall back to
-    them; a score below all others keeps them from matching a text like ``<0x41>``.
+    them; a score below all others keeps them from matching a text like ``<0x41>``,
+    as long as the vocabulary has its characters.
     """
     vocabulary = [
         (HIDDEN + text, 0.0) if kind in (UNKNOWN, CONTROL, UNUSED) else (text, NEVER if kind == BYTE else score)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.batches import bound_batches
-from ledgerframe.llm.components import connected_components
+from ledgerframe.operators.components import connected_components
 
 CHUNK_WORDS = 100_000
 HASH_SEED = 42
@@ -76,7 +76,8 @@ def simhash_groups(
     Returns one row per row of ``documents``: its id, ``fingerprint`` (16
     hexadecimal digits) and ``component_id``, the lowest id that links lead
     to, its own included. Equal fingerprints are linked and compared once.
-    Null and empty texts have fingerprint zero and are linked like others. Rows
+    Null and empty texts have fingerprint zero and are linked like others, and
+    very long ones are hashed whole. Rows
     without an id are grouped too; a group of such rows alone has no id. Rows
     that repeat an id stay rows of their own. An empty table gives an empty
     result.
@@ -102,8 +103,10 @@ def simhash_groups(
 
     places = combinations(range(8), 8 - max_bits)
     masks = [int.from_bytes(bytes(255 * (i in kept) for i in range(8)), "little", signed=True) for kept in places]
+    # Fingerprints are small, so few tasks hold them all; their many list entries need more.
+    n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = (
-        distinct.select("fingerprint", F.posexplode(F.array([F.lit(m).cast("long") for m in masks])).alias("list", "mask"))
+        distinct.select("fingerprint").repartition(n_tasks, "fingerprint").select("fingerprint", F.posexplode(F.array([F.lit(m).cast("long") for m in masks])).alias("list", "mask"))
         .groupBy("list", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes"))
         .agg(F.collect_list("fingerprint").alias("held"))
         .where(F.size("held") > 1)

@@ -139,7 +139,12 @@ class ToxicityModel:
     constant: float = 0.0
 
     def score(self, documents: DataFrame, text_column: str = "text", score_column: str = "score") -> DataFrame:
-        """Add the probability that a text is toxic; null and empty texts get one too."""
+        """Add the probability that a text is toxic.
+
+        Null and empty texts get one too. Very long texts are measured whole, in
+        parts. Repeated rows get equal scores, an empty table stays empty, and an
+        existing column named like the score is replaced.
+        """
         bound_batches(documents.sparkSession)
         if self.trees is None:
             return documents.withColumn(score_column, F.lit(self.constant))
@@ -171,7 +176,10 @@ def fit_toxicity(
     About ``max_examples`` labelled rows are used, those first in hash order;
     a quarter of them calibrates. A stem enters the lexicon if nine in ten of
     its documents are toxic and the log-likelihood ratio for that reaches
-    ``min_evidence``. Labels other than 0 and 1 are ignored. If all labels
+    ``min_evidence``; if more than ``max_stems`` do, those with the most evidence
+    are taken, so that the lexicon fits every worker. Texts of any length count
+    whole, null ones as empty, and repeated rows each count. Labels other than 0
+    and 1 are ignored. If all labels
     agree, the model gives their value to every text, or 0 without labels.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))

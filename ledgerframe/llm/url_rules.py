@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 HOST = r"^.*?://([^/?#]*)"
 PATH = r"^.*?://[^/?#]*([^?#]*)"
-MAX_RULES = 100_000
+# So many rules are sent to every executor; more are joined like any other table.
+BROADCAST_RULES = 100_000
 
 
 def host_of(url: Column) -> Column:
@@ -67,20 +68,18 @@ def judge_urls(
     path, rule (null if none fits) and verdict (``otherwise`` if none fits). A
     null URL, or one without ``://``, has an empty host and path and no rule.
     Repeated rows are judged once and returned as often as they occur. An empty
-    table gives an empty result. More than ``MAX_RULES`` rules raise an error,
-    because every executor gets a copy of them.
+    table gives an empty result.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules")
     verdicts = {rule: verdict for verdict, rule in reversed(rules)}
     spark = pages.sparkSession
+    sent = F.broadcast if len(verdicts) <= BROADCAST_RULES else lambda table: table
     urls = pages.select(
         F.col(id_column).alias("id"), host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path")
     )
     tokens = urls.select("id", "host", "path", F.posexplode(_url_tokens(F.col("host"), F.col("path"))).alias("at", "token"))
 
     literals = [(token, rule) for rule in verdicts for token in rule_tokens(rule)]
-    literals = F.broadcast(spark.createDataFrame(literals, "token string, rule string"))
+    literals = sent(spark.createDataFrame(literals, "token string, rule string"))
     common = tokens.join(literals.select("token").distinct(), "token").groupBy("token").count()
     rarest = literals.join(common, "token", "left").groupBy("rule").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)), "token")).getField("token").alias("token")
@@ -89,7 +88,7 @@ def judge_urls(
         [(rule, verdict, rule_pattern(rule)) for rule, verdict in verdicts.items()],
         "rule string, verdict string, pattern string",
     )
-    index = F.broadcast(rarest.join(patterns, "rule"))
+    index = sent(rarest.join(patterns, "rule"))
 
     fits = F.rlike(F.concat("host", "path"), F.col("pattern"))
     best = F.max(F.when(fits, F.struct(F.length("rule"), "rule", "verdict")))

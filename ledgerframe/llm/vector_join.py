@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.components import connected_components
+from ledgerframe.operators.components import connected_components
 
 
 def is_finite_vector(vector: Column) -> Column:

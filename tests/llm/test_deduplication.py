@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from ledgerframe.llm.components import connected_components
+from ledgerframe.operators.components import connected_components
 from ledgerframe.llm.simhash import fingerprint, linked_in_list, simhash_groups
 from ledgerframe.llm.vector_join import near_duplicate_vectors
 
