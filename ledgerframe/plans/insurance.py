@@ -19,11 +19,11 @@ Conventions shared by every job:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import calendar_days, day_after, parse_month_first
-from ledgerframe.functions.numbers import safe_divide
+from ledgerframe.functions.numbers import from_cents, in_cents, safe_divide
 from ledgerframe.functions.text import join_strict, name_key
 from ledgerframe.operators.constraints import (
     ensure_none,
@@ -82,6 +82,30 @@ REPORT_KEYS = [
 ]
 
 
+def _passes_review(medical_limit: float, expense_limit: float) -> Column:
+    """Whether a row of bucket totals stays in the review, from its office, type, limit and buckets."""
+    office_key = name_key("office_desc")
+    total = null_as_zero_sum(*BUCKET_COLS)
+    return (
+        name_key("claimant_type_desc").isin(*ALWAYS_REVIEWED_TYPES)
+        | ((office_key == "san diego") & (total >= F.col("reserve_limit")))
+        | (
+            office_key.isin("sacramento", "san francisco")
+            & (
+                (F.coalesce(F.col("bucket_1"), F.lit(0.0)) > medical_limit)
+                | (F.coalesce(F.col("bucket_5"), F.lit(0.0)) > expense_limit)
+                | (null_as_zero_sum("bucket_2", "bucket_3", "bucket_4") > 0)
+            )
+        )
+    )
+
+
+def _in_review() -> Column:
+    """Claimants that are open (1), or reopened (2) with a reason other than 3."""
+    reason = F.col("reopened_reason_id")
+    return (F.col("claim_status_id") == 1) | ((F.col("claim_status_id") == 2) & reason.isNotNull() & (reason != 3))
+
+
 def examiner_chain_lookups(staff: DataFrame, office: DataFrame, offices=REVIEW_OFFICES) -> list[DataFrame]:
     """Lookups resolving an examiner key to the examiner, its supervisor, its manager and its
     office (only the offices listed), each a projection of a lookup table."""
@@ -145,14 +169,7 @@ def reserve_bucket_report(
     types = claimant_type.select("claimant_type_id", "claimant_type_desc")
     ex, sup, mgr, offs = examiner_chain_lookups(staff, office)
 
-    reviewed = claimant.filter(
-        (F.col("claim_status_id") == 1)
-        | (
-            (F.col("claim_status_id") == 2)
-            & F.col("reopened_reason_id").isNotNull()
-            & (F.col("reopened_reason_id") != 3)
-        )
-    ).select("claimant_id", "claim_id", "patient_id", "claimant_type_id", "claim_status_id", "reopened_date")
+    reviewed = claimant.filter(_in_review()).select("claimant_id", "claim_id", "patient_id", "claimant_type_id", "claim_status_id", "reopened_date")
 
     claims = (
         claim.select("claim_id", "claim_number", name_key("examiner_code").alias("_user_key"))
@@ -186,20 +203,7 @@ def reserve_bucket_report(
     )
     report = rows.groupBy(*REPORT_KEYS).agg(*[F.sum(c).alias(c) for c in BUCKET_COLS])
 
-    office_key = name_key("office_desc")
-    total = null_as_zero_sum(*BUCKET_COLS)
-    keep = (
-        name_key("claimant_type_desc").isin(*ALWAYS_REVIEWED_TYPES)
-        | ((office_key == "san diego") & (total >= F.col("reserve_limit")))
-        | (
-            office_key.isin("sacramento", "san francisco")
-            & (
-                (F.coalesce(F.col("bucket_1"), F.lit(0.0)) > medical_limit)
-                | (F.coalesce(F.col("bucket_5"), F.lit(0.0)) > expense_limit)
-                | (null_as_zero_sum("bucket_2", "bucket_3", "bucket_4") > 0)
-            )
-        )
-    )
+    keep = _passes_review(medical_limit, expense_limit)
     report = report.filter(F.coalesce(keep, F.lit(False)))
     if dedupe:
         return report.select(*REPORT_KEYS, *BUCKET_COLS)
@@ -230,6 +234,60 @@ def reserve_bucket_report_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def claimant_bucket_report(
+    claimant: DataFrame,
+    claim: DataFrame,
+    staff: DataFrame,
+    office: DataFrame,
+    claimant_type: DataFrame,
+    reserve: DataFrame,
+    claim_status: DataFrame,
+    reserve_type: DataFrame,
+    patient: DataFrame,
+    *,
+    medical_limit: float = 800.0,
+    expense_limit: float = 100.0,
+) -> DataFrame:
+    """The five-bucket reserve review with one row per claimant.
+
+    The rules are those of ``reserve_bucket_report``, applied to each claimant's
+    own buckets, so claimants who look alike stay apart. Amounts are summed in
+    cents. Of users whose names match, the lowest counts.
+    """
+    lowest = staff.groupBy(name_key("user_name").alias("_key")).agg(F.min("user_name").alias("user_name"))
+    users = staff.join(lowest.select("user_name"), "user_name", "left_semi")
+    ex, sup, mgr, offs = examiner_chain_lookups(users, office)
+    claims = (
+        claim.select("claim_id", "claim_number", name_key("examiner_code").alias("_user_key"))
+        .join(ex, "_user_key").join(sup, "_sup_key").join(mgr, "_mgr_key").join(offs, "office_id")
+        .drop("_user_key", "_sup_key", "_mgr_key", "office_id")
+    )
+    qualifying = claimant.filter(_in_review()).join(claims, "claim_id")
+    changes = bucketed_changes(
+        reserve.join(qualifying.select("claimant_id"), "claimant_id", "left_semi"), reserve_type, "claimant_id", "reserve_amount"
+    )
+    cents = claimant_bucket_sums(changes.withColumn("reserve_amount", in_cents("reserve_amount")))
+    name = join_strict("last_name", F.trim(join_strict("first_name", "middle_name", sep=" ")), sep=", ")
+    return (
+        cents.select("claimant_id", *[from_cents(c).alias(c) for c in BUCKET_COLS])
+        .join(qualifying, "claimant_id")
+        .join(claim_status.select("claim_status_id", "claim_status_desc"), "claim_status_id")
+        .join(claimant_type.select("claimant_type_id", "claimant_type_desc"), "claimant_type_id")
+        .join(patient.select("patient_id", name.alias("claimant_name")), "patient_id", "left")
+        .filter(F.coalesce(_passes_review(medical_limit, expense_limit), F.lit(False)))
+        .select("claimant_id", *REPORT_KEYS, *BUCKET_COLS)
+    )
+
+
+def claimant_bucket_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """The five-bucket reserve review with one row per claimant. Reads the tables below ``base``."""
+    t = TableSet(spark, base)
+    return claimant_bucket_report(
+        t.claimant, t.claim, t.staff, t.office, t.claimant_type, t.reserve,
+        t.claim_status, t.reserve_type, t.patient,
+    )
+
+
 # ---------------------------------------------------------------------------
 # Bucket totals and quantiles
 # ---------------------------------------------------------------------------

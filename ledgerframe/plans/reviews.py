@@ -132,3 +132,47 @@ def review_details(series: DataFrame, reviews: DataFrame, reviewers: DataFrame)
         .orderBy("title", "id")
         .select("title", "rating", join_strict("first_name", "last_name", sep=" ").alias("reviewer"))
     )
+
+
+def series_fair_ratings(series: DataFrame, reviews: DataFrame, strength: float = 5.0, tolerance: float = 1e-5) -> DataFrame:
+    """Mean rating of every reviewed series, corrected for strict and lenient reviewers and for few reviews.
+
+    A rating is taken as the overall mean plus an offset of the series plus one of
+    the reviewer. The offsets are those with the least squared errors, where
+    ``strength`` times their own squares counts as error too, so little evidence
+    means a small offset. Each side's offsets follow from the other's, so they are
+    worked out in turn until what is still to come is below ``tolerance`` of every
+    fair rating. All series take part, but only those in ``series`` are returned.
+    """
+    counted = reviews.where("rating IS NOT NULL AND series_id IS NOT NULL AND reviewer_id IS NOT NULL")
+    pairs = counted.groupBy("series_id", "reviewer_id").agg(
+        F.sum(F.col("rating").cast("double")).alias("sum"), F.count(F.lit(1)).alias("n")
+    ).checkpoint()
+    total, n = pairs.agg(F.sum("sum"), F.sum("n")).first()
+    mean = total / n if n else 0.0
+
+    def offsets(of: str, other: str, known: DataFrame | None) -> DataFrame:
+        """Offsets of one side, given those of the other."""
+        rated = pairs if known is None else pairs.join(known, other)
+        taken = F.lit(0.0) if known is None else F.col("offset")
+        left = F.sum(F.col("sum") - F.col("n") * (mean + taken))
+        return rated.groupBy(of).agg((left / (F.sum("n") + strength)).alias("offset"))
+
+    by_series, step = offsets("series_id", "reviewer_id", None).checkpoint(), None
+    while True:
+        better = offsets("series_id", "reviewer_id", offsets("reviewer_id", "series_id", by_series)).checkpoint()
+        both = better.join(by_series.withColumnRenamed("offset", "before"), "series_id")
+        change, least = both.agg(F.max(F.abs(F.col("offset") - F.col("before"))), F.min(F.abs(mean + F.col("offset")))).first()
+        by_series = better
+        # Steps shrink by about the same factor each time, which bounds the sum of all that follow.
+        shrinks = change / step if change and step else None
+        if not change or (shrinks is not None and shrinks < 1 and change * shrinks / (1 - shrinks) <= tolerance * least):
+            break
+        step = change
+
+    sums = pairs.groupBy("series_id").agg(F.sum("n").alias("ratings"), (F.sum("sum") / F.sum("n")).alias("avg_rating"))
+    return (
+        series.select(F.col("id").alias("series_id"), "title")
+        .join(sums, "series_id").join(by_series, "series_id")
+        .select("series_id", "title", "ratings", "avg_rating", (F.lit(mean) + F.col("offset")).alias("fair_rating"))
+    )
