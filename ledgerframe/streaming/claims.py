@@ -26,13 +26,9 @@ class KeyedTable:
         self.keys = keys
         self.schema = schema
 
-    def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows as of the batches earlier than ``before`` (all when None), for the keys in ``only``."""
+    def current(self) -> DataFrame:
+        """The rows as of the last batch."""
         written = self.batches.read(StructType([*self.schema.fields, StructField("batch_id", LongType(), True)]))
-        if before is not None:
-            written = written.filter(F.col("batch_id") < before)
-        if only is not None:
-            written = written.join(only, self.keys, "left_semi")
         # A NULL key is a group of its own here, unlike in the latest-row queries.
         newest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
         return written.withColumn("_rank", F.rank().over(newest)).filter("_rank = 1").select(*self.schema.fieldNames())
@@ -122,24 +118,23 @@ EXAMINER_SCHEMA = StructType.fromJson(
 def stream_current_examiner(spark: SparkSession, claim_log: DataFrame, folder: str) -> DataFrame:
     """Each claim's current examiner entries, kept current as log entries arrive.
 
-    A batch's examiner entries meet the current entries of the same claims;
-    only entries at a claim's latest time survive, so a late entry never
-    replaces a newer one and one at the same time joins it as a tie. A
-    repeated delivery of an entry is recognised by its ``claim_log_id``.
+    Each batch adds the latest entries of the claims it mentions, without reading
+    earlier batches; the latest of those are picked when the table is read. So a
+    late entry never replaces a newer one, and one at the same time joins it as a
+    tie. A repeated delivery of an entry is recognised by its ``claim_log_id``.
     """
-    table = KeyedTable(spark, f"{folder}/current", ["pk"], EXAMINER_SCHEMA)
+    table = BatchLog(spark, f"{folder}/current")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        entries = batch.filter(
-            (name_key("field_name") == EXAMINER_FIELD) & F.col("entry_date").isNotNull()
-        ).select("claim_log_id", "pk", "new_value", "entry_date").persist()
-        current = table.current(before=batch_id, only=entries.select("pk").distinct())
+    def latest(entries: DataFrame) -> DataFrame:
         # Entries with one claim_log_id are copies, so whole-row distinct removes repeats.
-        table.upsert(rows_at_extreme(current.unionByName(entries).distinct(), "pk", "entry_date"), batch_id)
-        entries.unpersist()
+        return rows_at_extreme(entries.distinct(), "pk", "entry_date")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        entries = batch.filter((name_key("field_name") == EXAMINER_FIELD) & F.col("entry_date").isNotNull())
+        table.write(latest(entries.select(*EXAMINER_SCHEMA.fieldNames())), batch_id)
 
     run_until_caught_up(claim_log, process, f"{folder}/_checkpoint")
-    return table.current().select(
+    return latest(table.read(EXAMINER_SCHEMA).select(*EXAMINER_SCHEMA.fieldNames())).select(
         F.col("pk").alias("claim_id"),
         F.col("new_value").alias("current_examiner"),
         F.col("entry_date").alias("assigned_date"),
@@ -155,15 +150,7 @@ def quarantine_outcome(
     missing_amount, unknown_user (NULL or no staff user, ignoring case and
     trailing spaces).
     """
-    # Only the claimants this input mentions are looked up: the big claimant table is joined with
-    # the (small, per micro-batch) set of ids, which adaptive execution broadcasts at run time.
-    mentioned = reserve.select("claimant_id").distinct()
-    claimants = (
-        claimant.select("claimant_id")
-        .join(mentioned, "claimant_id", "inner")
-        .distinct()
-        .withColumn("_claimant_ok", F.lit(True))
-    )
+    claimants = claimant.select("claimant_id").distinct().withColumn("_claimant_ok", F.lit(True))
     types = reserve_type.select("reserve_type_id", F.lit(True).alias("_type_ok"))
     users = staff.select(name_key("user_name").alias("_user_key"), F.lit(True).alias("_user_ok"))
     types, users = types.distinct(), users.distinct()
@@ -192,17 +179,23 @@ def stream_reserve_quarantine(
     folder: str,
 ) -> DataFrame:
     """Judge each arriving reserve change once: accepted rows go to a clean table, the others
-    to quarantine with their reason. Returns (reserve_id, outcome) per distinct change."""
+    to quarantine with their reason. Returns (reserve_id, outcome) per distinct change.
+
+    The ids of all claimants are written once before the stream starts, so batches
+    are checked against them and not against the whole claimant table.
+    """
+    known = BatchLog(spark, f"{folder}/claimants")
+    ids = claimant.select("claimant_id").distinct()
+    known.write(ids, 0)
+    claimants = known.read(ids.schema)
     clean = BatchLog(spark, f"{folder}/clean")
     quarantine = BatchLog(spark, f"{folder}/quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        judged = quarantine_outcome(batch, claimant, reserve_type, staff).persist()
+        judged = quarantine_outcome(batch, claimants, reserve_type, staff).persist()
         clean.write(judged.filter(F.col("outcome") == "accepted").drop("outcome"), batch_id)
         quarantine.write(judged.filter(F.col("outcome") != "accepted"), batch_id)
         judged.unpersist()
-        batch.unpersist()
 
     run_until_caught_up(reserve.dropDuplicates(["reserve_id"]), process, f"{folder}/_checkpoint")
     accepted = clean.read(reserve.schema).select("reserve_id", F.lit("accepted").alias("outcome"))
@@ -214,44 +207,53 @@ def stream_reserve_quarantine(
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables: each streams one table of ``base``, stored as one file or many.
 # Called again with the same ``folder``, a job goes on after its last committed batch.
+# ``max_files_per_trigger`` bounds the files of a micro-batch; without it, a first run takes all there are.
 # ---------------------------------------------------------------------------
 
 
-def _table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
     # A pattern finds the files whether the path is a file or a folder; a plain path must be a folder.
     path = table_path(base, name)
     return parquet_stream(spark, f"{path[:-1]}[{path[-1]}]", SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_reserve_totals_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+def stream_reserve_totals_job(
+    spark: SparkSession, base: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per-claimant balance, change count and latest change time, kept current as changes arrive. Streams its
     table of ``base``; outputs and checkpoints go to ``folder``, by default a new one below ``spark.checkpoint.dir``.
     """
     return stream_reserve_totals(
-        spark, _table_stream(spark, base, "reserve"), folder or run_folder(spark, "reserve_totals")
+        spark, _table_stream(spark, base, "reserve", max_files_per_trigger), folder or run_folder(spark, "reserve_totals")
     )
 
 
-def stream_publish_bounds_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+def stream_publish_bounds_job(
+    spark: SparkSession, base: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """First and last publish time and publish count per claim, kept current as worksheets arrive (a running
     aggregate upserted by claim number). Streams its table of ``base``; outputs and checkpoints go to
     ``folder``, by default a new one below ``spark.checkpoint.dir``.
     """
     return stream_publish_bounds(
-        spark, _table_stream(spark, base, "reserving_tool"), folder or run_folder(spark, "publish_bounds")
+        spark, _table_stream(spark, base, "reserving_tool", max_files_per_trigger), folder or run_folder(spark, "publish_bounds")
     )
 
 
-def stream_current_examiner_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+def stream_current_examiner_job(
+    spark: SparkSession, base: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Each claim's current examiner entries, kept current as log entries arrive. Streams its table of
     ``base``; outputs and checkpoints go to ``folder``, by default a new one below ``spark.checkpoint.dir``.
     """
     return stream_current_examiner(
-        spark, _table_stream(spark, base, "claim_log"), folder or run_folder(spark, "current_examiner")
+        spark, _table_stream(spark, base, "claim_log", max_files_per_trigger), folder or run_folder(spark, "current_examiner")
     )
 
 
-def stream_reserve_quarantine_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+def stream_reserve_quarantine_job(
+    spark: SparkSession, base: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Judge each arriving reserve change once: accepted rows go to a clean table, the others to quarantine
     with their reason. Returns (reserve_id, outcome) per distinct change. Streams its table of
     ``base``; outputs and checkpoints go to ``folder``, by default a new one below ``spark.checkpoint.dir``.
@@ -259,7 +261,7 @@ def stream_reserve_quarantine_job(spark: SparkSession, base: str, folder: str |
     t = TableSet(spark, base)
     return stream_reserve_quarantine(
         spark,
-        _table_stream(spark, base, "reserve"),
+        _table_stream(spark, base, "reserve", max_files_per_trigger),
         t.claimant,
         t.reserve_type,
         t.staff,

@@ -230,7 +230,7 @@ def test_jobs_stream_tables_of_many_files_and_go_on_where_they_stopped(spark, ta
         whole = rows(run(spark, t.base))
         folder = f"{scratch_dir}/out/{job}"
         assert whole
-        assert_same_rows(rows(run(spark, scratch_dir, folder)), whole)
+        assert_same_rows(rows(run(spark, scratch_dir, folder, max_files_per_trigger=1)), whole)
         batches = len(list(Path(folder, "_checkpoint/commits").glob("[0-9]*")))
         assert_same_rows(rows(run(spark, scratch_dir, folder)), whole)
         assert len(list(Path(folder, "_checkpoint/commits").glob("[0-9]*"))) == batches
