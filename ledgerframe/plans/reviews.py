@@ -7,7 +7,9 @@ a half always rounds away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.numbers import round_ratio_half_away, safe_divide
@@ -134,15 +136,28 @@ def review_details(series: DataFrame, reviews: DataFrame, reviewers: DataFrame)
     )
 
 
-def series_fair_ratings(series: DataFrame, reviews: DataFrame, strength: float = 5.0, tolerance: float = 1e-5) -> DataFrame:
-    """Mean rating of every reviewed series, corrected for strict and lenient reviewers and for few reviews.
+@dataclass(frozen=True)
+class RatingModel:
+    """Ratings as a mean plus an offset per series and per reviewer.
 
-    A rating is taken as the overall mean plus an offset of the series plus one of
-    the reviewer. The offsets are those with the least squared errors, where
-    ``strength`` times their own squares counts as error too, so little evidence
-    means a small offset. Each side's offsets follow from the other's, so they are
-    worked out in turn until what is still to come is below ``tolerance`` of every
-    fair rating. All series take part, but only those in ``series`` are returned.
+    ``pairs`` has the sum and number of ratings per series and reviewer; the
+    offsets have the id and ``offset``.
+    """
+
+    mean: float
+    pairs: DataFrame
+    by_series: DataFrame
+    by_reviewer: DataFrame
+
+
+def fit_ratings(reviews: DataFrame, strength: float = 5.0, tolerance: float = 1e-5) -> RatingModel:
+    """The offsets of series and reviewers with the least squared errors.
+
+    ``strength`` times the squares of the offsets counts as error too, so little
+    evidence means a small offset. Each side's offsets follow from the other's, so
+    they are worked out in turn until what is still to come is below ``tolerance``
+    of every series' mean plus offset. Reviews without a rating, series or reviewer
+    don't count.
     """
     counted = reviews.where("rating IS NOT NULL AND series_id IS NOT NULL AND reviewer_id IS NOT NULL")
     pairs = counted.groupBy("series_id", "reviewer_id").agg(
@@ -160,19 +175,71 @@ def series_fair_ratings(series: DataFrame, reviews: DataFrame, strength: float =
 
     by_series, step = offsets("series_id", "reviewer_id", None).checkpoint(), None
     while True:
-        better = offsets("series_id", "reviewer_id", offsets("reviewer_id", "series_id", by_series)).checkpoint()
+        by_reviewer = offsets("reviewer_id", "series_id", by_series)
+        better = offsets("series_id", "reviewer_id", by_reviewer).checkpoint()
         both = better.join(by_series.withColumnRenamed("offset", "before"), "series_id")
         change, least = both.agg(F.max(F.abs(F.col("offset") - F.col("before"))), F.min(F.abs(mean + F.col("offset")))).first()
         by_series = better
         # Steps shrink by about the same factor each time, which bounds the sum of all that follow.
         shrinks = change / step if change and step else None
         if not change or (shrinks is not None and shrinks < 1 and change * shrinks / (1 - shrinks) <= tolerance * least):
-            break
+            return RatingModel(mean, pairs, by_series, offsets("reviewer_id", "series_id", by_series))
         step = change
 
-    sums = pairs.groupBy("series_id").agg(F.sum("n").alias("ratings"), (F.sum("sum") / F.sum("n")).alias("avg_rating"))
+
+def series_fair_ratings(series: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Mean rating of every reviewed series, corrected for strict and lenient reviewers and for few reviews.
+
+    All reviewed series take part in the correction, but only those in ``series`` are returned.
+    """
+    model = fit_ratings(reviews)
+    sums = model.pairs.groupBy("series_id").agg(F.sum("n").alias("ratings"), (F.sum("sum") / F.sum("n")).alias("avg_rating"))
     return (
         series.select(F.col("id").alias("series_id"), "title")
-        .join(sums, "series_id").join(by_series, "series_id")
-        .select("series_id", "title", "ratings", "avg_rating", (F.lit(mean) + F.col("offset")).alias("fair_rating"))
+        .join(sums, "series_id").join(model.by_series, "series_id")
+        .select("series_id", "title", "ratings", "avg_rating", (F.lit(model.mean) + F.col("offset")).alias("fair_rating"))
+    )
+
+
+def series_suggestions(
+    series: DataFrame, reviewers: DataFrame, reviews: DataFrame, k: int = 5, strength: float = 2.0
+) -> DataFrame:
+    """The ``k`` series that each reviewer would probably rate highest, of those they haven't rated.
+
+    The expected rating is the series' fair rating, plus how lenient the reviewer
+    is, plus how much more or less than that they gave the genre so far. Series
+    are taken from the genres that a reviewer has rated and from the ``k`` best
+    overall, so nobody is compared with every series. Returns reviewer_id,
+    series_id, title, expected_rating and position; ties go to lower ids.
+    """
+    model = fit_ratings(reviews)
+    known = series.select(F.col("id").alias("series_id"), "title", F.coalesce("genre", F.lit("")).alias("genre"))
+    rated = model.pairs.join(model.by_series.withColumnRenamed("offset", "series_offset"), "series_id").join(known.drop("title"), "series_id")
+    left = F.col("sum") - F.col("n") * (model.mean + F.col("series_offset") + F.col("offset"))
+    tastes = (
+        rated.join(model.by_reviewer, "reviewer_id").groupBy("reviewer_id", "genre")
+        .agg((F.sum(left) / (F.sum("n") + strength)).alias("taste"), F.count(F.lit(1)).alias("seen"))
+        .checkpoint()
+    )
+    # Whoever has rated n series of a genre finds k new ones among its k + n best.
+    most = k + (tastes.agg(F.max("seen")).first()[0] or 0)
+    in_genre = Window.partitionBy("genre").orderBy(F.col("series_offset").desc(), "series_id")
+    ranked = known.join(model.by_series.withColumnRenamed("offset", "series_offset"), "series_id")
+    ranked = ranked.withColumn("rank", F.row_number().over(in_genre)).where(F.col("rank") <= most).checkpoint()
+    of_taste = tastes.join(ranked, "genre").where(F.col("rank") <= k + F.col("seen")).select("reviewer_id", "series_id")
+    best = ranked.orderBy(F.col("series_offset").desc(), "series_id").limit(k)
+    everyone = reviewers.select(F.col("id").alias("reviewer_id")).where("reviewer_id IS NOT NULL").distinct()
+    overall = everyone.withColumn("series_id", F.explode(F.lit([row.series_id for row in best.collect()]).cast("array<long>")))
+
+    expected = F.lit(model.mean) + F.col("series_offset") + F.coalesce("offset", F.lit(0.0)) + F.coalesce("taste", F.lit(0.0))
+    order = Window.partitionBy("reviewer_id").orderBy(F.col("expected_rating").desc(), "series_id")
+    return (
+        of_taste.join(everyone, "reviewer_id", "left_semi").union(overall).distinct()
+        .join(model.pairs.select("reviewer_id", "series_id"), ["reviewer_id", "series_id"], "left_anti")
+        .join(ranked.drop("rank"), "series_id")
+        .join(model.by_reviewer, "reviewer_id", "left")
+        .join(tastes.drop("seen"), ["reviewer_id", "genre"], "left")
+        .select("reviewer_id", "series_id", "title", expected.alias("expected_rating"))
+        .withColumn("position", F.row_number().over(order))
+        .where(F.col("position") <= k)
     )
