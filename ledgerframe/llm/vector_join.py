@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from ledgerframe.operators.components import connected_components
 
 
+COPY_COST = 1000
+
+
 def is_finite_vector(vector: Column) -> Column:
     """Whether a vector has components and all are finite numbers."""
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(math.inf)))
@@ -55,6 +58,22 @@ def _to_cells(pivots: list[np.ndarray], radius: float) -> Callable[[Iterator[pd.
     return assign
 
 
+def useful_pivots(pivots: list[np.ndarray], sample: list[np.ndarray], radius: float, n_vectors: int) -> int:
+    """How many of the pivots to use, judged by what they do to a sample.
+
+    More pivots leave fewer pairs to compare, but copy more vectors to further
+    cells. Copying one costs about as much as comparing it with COPY_COST others.
+    """
+    cosines = unit_rows(pd.Series(sample)) @ unit_rows(pd.Series(pivots)).T
+    far, costs = np.sqrt(np.maximum(0, 2 - 2 * cosines)), {}
+    for n in {min(4**i, len(pivots)) for i in range(len(pivots).bit_length() + 1)}:
+        nearest = far[:, :n].argmin(axis=1)
+        held = far[:, :n] <= far[:, :n].min(axis=1, keepdims=True) + 2 * radius
+        compared = (np.bincount(nearest, minlength=n) / len(sample)) @ held.mean(axis=0)
+        costs[n] = compared + held.sum(axis=1).mean() * COPY_COST / n_vectors
+    return min(costs, key=lambda n: (costs[n], n))
+
+
 def _compare_tile(min_cosine: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Links between the two sides of a tile: counts, and enough edges to span them."""
 
@@ -92,9 +111,9 @@ def near_duplicate_vectors(
     vector_column: str = "embedding",
     label_column: str = "label",
     min_cosine: float = 0.98,
-    vectors_per_pivot: int = 16384,
     max_pivots: int = 256,
-    tile_rows: int = 4096,
+    sample_rows: int = 2048,
+    tile_rows: int = 16384,
 ) -> DataFrame:
     """Links between vectors of one label whose cosine reaches ``min_cosine``.
 
@@ -109,9 +128,10 @@ def near_duplicate_vectors(
     get no component. Rows that repeat an id count as vectors of their own
     but share their component. An empty table gives an empty result.
 
-    Pivots are the vectors first in hash order, one for every
-    ``vectors_per_pivot`` and ``max_pivots`` at most; they decide how the
-    work is dealt out, not what is found.
+    Pivots are up to ``max_pivots`` of the vectors first in hash order, as many as
+    save work on a sample of ``sample_rows``; they decide how the work is dealt
+    out, not what is found. Vectors that all lie about equally far apart are best
+    compared without any, so work then grows with the square of their number.
     """
     table = vectors.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"),
@@ -125,9 +145,12 @@ def near_duplicate_vectors(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")
     ).checkpoint()
 
-    n_pivots = min(max_pivots, math.ceil(distinct.count() / vectors_per_pivot))
-    first = distinct.orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("vector").collect()
-    assign = _to_cells([np.array(row[0], np.float64) for row in first], math.sqrt(2 - 2 * min_cosine))
+    radius = math.sqrt(2 - 2 * min_cosine)
+    first = distinct.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").collect()
+    sample = [np.array(row[0], np.float64) for row in first]
+    alike = [v for v in sample if len(v) == len(sample[0])]
+    n_pivots = useful_pivots(alike[:max_pivots], alike, radius, distinct.count()) if alike else 0
+    assign = _to_cells(alike[:n_pivots], radius)
     kind = f"id long, label {dict(table.dtypes)['label']}, vector {dict(table.dtypes)['vector']}, copies long"
     held = distinct.select("id", "label", "vector", "copies").mapInPandas(
         assign, f"{kind}, size int, cell int, home boolean"

@@ -6,7 +6,7 @@ import xxhash
 
 from ledgerframe.operators.components import connected_components
 from ledgerframe.llm.simhash import fingerprint, linked_in_list, simhash_groups
-from ledgerframe.llm.vector_join import near_duplicate_vectors
+from ledgerframe.llm.vector_join import near_duplicate_vectors, useful_pivots
 
 
 def lowest_reachable(links):
@@ -34,8 +34,9 @@ def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("tile_rows, vectors_per_pivot", [(4096, 16384), (7, 40)])
-def test_vector_links_equal_brute_force(spark, tile_rows, vectors_per_pivot):
+@pytest.mark.parametrize("tile_rows, copy_cost", [(16384, 1000), (7, 0)])
+def test_vector_links_equal_brute_force(spark, monkeypatch, tile_rows, copy_cost):
+    monkeypatch.setattr("ledgerframe.llm.vector_join.COPY_COST", copy_cost)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
     vectors = [(centres[i % 12] + rng.normal(scale=0.07, size=16)).tolist() for i in range(150)]
@@ -44,7 +45,7 @@ def test_vector_links_equal_brute_force(spark, tile_rows, vectors_per_pivot):
     odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0], [1.0, 2.1]]
     rows += [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(2000, vectors[0], None)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    out = near_duplicate_vectors(table, tile_rows=tile_rows, vectors_per_pivot=vectors_per_pivot).collect()
+    out = near_duplicate_vectors(table, tile_rows=tile_rows).collect()
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in out}
 
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -106,3 +107,14 @@ def test_simhash_groups_equal_brute_force(spark):
     assert got == {row[0]: (f"{int(m):016x}", rows[r][0]) for row, m, r in zip(rows, marks, roots)}
     assert len(set(roots)) < len(rows) - 10
     assert simhash_groups(table.limit(0)).count() == 0
+
+
+def test_pivots_are_used_where_they_save_work():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 16))
+    clustered = [v for v in centres.repeat(20, axis=0) + rng.normal(size=(800, 16)) * 0.01]
+    scattered = [v for v in rng.normal(size=(800, 64))]
+    for vectors in (clustered, scattered):
+        rng.shuffle(vectors)
+    assert useful_pivots(clustered[:64], clustered, 0.2, 10**7) > 1
+    assert useful_pivots(scattered[:64], scattered, 0.2, 10**5) == 1
