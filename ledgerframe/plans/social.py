@@ -175,24 +175,22 @@ def account_influence(follows: DataFrame, given: float = 0.85, tolerance: float
     Influence sums to 1 over all accounts. Follows with a missing id, of
     oneself, or given twice don't count.
 
-    What goes to everyone raises all accounts alike, so it can be left out while
-    scores settle and made up for at the end by dividing by their sum. A round adds
-    up what each account receives, and rounds go on until no score changes by more
-    than ``tolerance`` of itself.
+    A round adds up what each account receives from those that follow it. Whatever is
+    then missing from 1 went to everyone, in equal parts. Rounds go on until no
+    influence changes by more than ``tolerance`` of itself.
     """
     known = follows.select("follower_id", "followee_id").where("follower_id != followee_id").distinct().checkpoint()
     followers = known.groupBy(F.col("followee_id").alias("user_id")).agg(F.count(F.lit(1)).alias("followers"))
     follows_n = known.groupBy(F.col("follower_id").alias("user_id")).agg(F.count(F.lit(1)).alias("follows"))
-    scores = followers.join(follows_n, "user_id", "full").select(
-        "user_id", F.coalesce("followers", F.lit(0)).alias("followers"), "follows", F.lit(1.0).alias("score")
-    ).checkpoint()
-    while True:
-        parts = scores.where("follows > 0").select(F.col("user_id").alias("follower_id"), (F.col("score") / F.col("follows")).alias("part"))
+    accounts = followers.join(follows_n, "user_id", "full").withColumn("followers", F.coalesce("followers", F.lit(0))).checkpoint()
+    n = max(1, accounts.count())
+    scores, change = accounts.withColumn("influence", F.lit(1 / n)), 1.0
+    while change > tolerance:
+        parts = scores.where("follows > 0").select(F.col("user_id").alias("follower_id"), (F.col("influence") / F.col("follows")).alias("part"))
         received = known.join(parts, "follower_id").groupBy(F.col("followee_id").alias("user_id")).agg(F.sum("part").alias("received"))
-        settled = scores.withColumnRenamed("score", "before").join(received, "user_id", "left").select(
-            "user_id", "followers", "follows", "before", (1 + given * F.coalesce("received", F.lit(0.0))).alias("score")
-        ).checkpoint()
-        total, change = settled.agg(F.sum("score"), F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()
-        scores = settled.drop("before")
-        if not change or change <= tolerance:
-            return scores.select("user_id", "followers", (F.col("score") / F.lit(total or 1.0)).alias("influence"))
+        settled = scores.withColumnRenamed("influence", "before").join(received, "user_id", "left").checkpoint()
+        to_all = (1 - given * (settled.agg(F.sum("received")).first()[0] or 0.0)) / n
+        settled = settled.withColumn("influence", given * F.coalesce("received", F.lit(0.0)) + to_all)
+        change = settled.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0] or 0.0
+        scores = settled.drop("before", "received")
+    return scores.drop("follows")
