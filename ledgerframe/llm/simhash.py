@@ -103,10 +103,12 @@ def simhash_groups(
 
     places = combinations(range(8), 8 - max_bits)
     masks = [int.from_bytes(bytes(255 * (i in kept) for i in range(8)), "little", signed=True) for kept in places]
-    # Fingerprints are small, so few tasks hold them all; their many list entries need more.
+    # Fingerprints are small, so few tasks hold them all; their many list entries need more. Dealing them by a hash of
+    # their own keeps Spark from leaving them where they are.
     n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = distinct.select("fingerprint").repartition(n_tasks, F.xxhash64("fingerprint"))
     lists = (
-        distinct.select("fingerprint").repartition(n_tasks, "fingerprint").select("fingerprint", F.posexplode(F.array([F.lit(m).cast("long") for m in masks])).alias("list", "mask"))
+        dealt.select("fingerprint", F.posexplode(F.array([F.lit(m).cast("long") for m in masks])).alias("list", "mask"))
         .groupBy("list", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes"))
         .agg(F.collect_list("fingerprint").alias("held"))
         .where(F.size("held") > 1)
